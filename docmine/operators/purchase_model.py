@@ -82,3 +82,70 @@ def directory_multiplicity(suppliers: DataFrame) -> DataFrame:
     """``(fournisseur, n_entries)``: how many directory rows each exact name has."""
     return (suppliers.where(F.col("fournisseur").isNotNull())
             .groupBy("fournisseur").agg(F.count(F.lit(1)).alias("n_entries")))
+
+
+# --- Building the model from extracted invoice lines ---------------------------------
+
+SOURCE_ORDER = ["path", "modified", "page_index", "line_no"]
+
+
+def _earliest(*cols: str):
+    """The struct of ``cols`` from the row that comes first in source order."""
+    return F.min_by(F.struct(*cols), F.struct(*SOURCE_ORDER))
+
+
+def derive_supplier_dimension(lines: DataFrame) -> DataFrame:
+    """One row per supplier name with the contacts of its earliest source line.
+
+    ``min_by`` is combined map-side, so a supplier issuing a large share of invoices
+    costs one partial row per task before the shuffle.
+    """
+    return (lines.where(F.col("fournisseur").isNotNull())
+            .groupBy("fournisseur")
+            .agg(_earliest("adresse_F", "tel_fournisseur", "fax_fournisseur").alias("c"))
+            .select("fournisseur", F.col("c.adresse_F").alias("adresse_f"),
+                    F.col("c.tel_fournisseur").alias("tel_fournisseur"),
+                    F.col("c.fax_fournisseur").alias("fax_fournisseur")))
+
+
+def derive_invoice_dimension(lines: DataFrame) -> DataFrame:
+    """One row per invoice number: client, supplier and date of its earliest source line.
+
+    The printed French date (``5. février 2024``) becomes a DATE; anything else is null.
+    """
+    from docmine.functions.dates import french_date
+
+    return (lines.where(F.col("num_facture").isNotNull())
+            .groupBy("num_facture")
+            .agg(_earliest("date", "code_client", "fournisseur").alias("h"))
+            .select("num_facture", french_date(F.col("h.date")).alias("date"),
+                    F.col("h.code_client").alias("code_client"),
+                    F.col("h.fournisseur").alias("fournisseur")))
+
+
+# Line ids are file rank * 2^31 + the line's rank within its file; a file's text is a
+# single string value, so it holds fewer than 2^31 lines.
+_FILE_STRIDE = 2 ** 31
+
+
+def derive_purchase_facts(lines: DataFrame) -> DataFrame:
+    """Purchase fact rows with a stable BIGINT id, one per extracted line with an invoice.
+
+    Files are ranked by ``(path, modified)`` with a distributed sort and ``zipWithIndex``
+    (no single-task global window); lines are ranked within their file. The same input
+    therefore always yields the same ids, and repeated item lines stay separate rows.
+    """
+    from pyspark.sql import Window
+
+    spark = lines.sparkSession
+    rows = lines.where(F.col("num_facture").isNotNull())
+    files = rows.select("path", "modified").distinct().orderBy("path", "modified")
+    ranked = spark.createDataFrame(
+        files.rdd.zipWithIndex().map(lambda p: (p[0][0], p[0][1], p[1])),
+        "path string, modified timestamp_ntz, file_rank bigint")
+    in_file = Window.partitionBy("path", "modified").orderBy("page_index", "line_no")
+    with_ids = (rows.join(ranked, ["path", "modified"])
+                .withColumn("id", F.col("file_rank") * F.lit(_FILE_STRIDE)
+                            + F.row_number().over(in_file)))
+    return with_ids.select("id", "num_facture", "ref", "designation", "qte", "prix_unit",
+                           "montant", "tva")
