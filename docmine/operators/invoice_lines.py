@@ -73,20 +73,27 @@ def _item_columns(line: Column) -> list[Column]:
     ]
 
 
-def extract_item_lines(dumps: DataFrame, rules: list[FieldRule]) -> DataFrame:
-    """Item lines with the header fields of ``rules``, keyed by file, page and line.
+def item_lines(dumps: DataFrame, rules: list[FieldRule]) -> DataFrame:
+    """Item lines with the header fields of ``rules``, one per item line of every row.
 
-    Copies of a file (same path and modified time) yield identical rows; they are removed
-    on the small item rows rather than on the whole text.
+    Row-local (no shuffle, no state), so it serves batch and streaming jobs alike.
     """
     pages = dump_pages(dumps)
     lines = carried_fields(page_lines(F.col("body")), rules)
     items = F.filter(lines, lambda s: s["line"].rlike(ITEM_PATTERN))
     rows = pages.select(*PAGE_KEY, F.explode(items).alias("r"))
-    out = rows.select(*PAGE_KEY, F.col("r.line_no").alias("line_no"),
-                      *[F.col(f"r.{r.name}").alias(r.name) for r in rules],
-                      *_item_columns(F.col("r.line")))
-    return out.dropDuplicates(LINE_KEY)
+    return rows.select(*PAGE_KEY, F.col("r.line_no").alias("line_no"),
+                       *[F.col(f"r.{r.name}").alias(r.name) for r in rules],
+                       *_item_columns(F.col("r.line")))
+
+
+def extract_item_lines(dumps: DataFrame, rules: list[FieldRule]) -> DataFrame:
+    """``item_lines`` keyed by file, page and line, each distinct file read once.
+
+    Copies of a file (same path and modified time) yield identical rows; they are removed
+    on the small item rows rather than on the whole text.
+    """
+    return item_lines(dumps, rules).dropDuplicates(LINE_KEY)
 
 
 def extract_invoice_lines(dumps: DataFrame) -> DataFrame:
