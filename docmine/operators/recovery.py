@@ -68,71 +68,82 @@ def _digit_variants(text: Column) -> Column:
         .otherwise(F.array(text))
 
 
-def _space_candidates(line: Column) -> Column:
-    """All readings of a space row as structs ordered by fit, best first.
-
-    Fit is |qty * price - amount| over every reading and every reading of a letter O;
-    ties keep the earlier reading.
-    """
-    def reading(rank, pattern):
-        def g(i):
-            return F.regexp_extract(line, pattern, i)
-        qty = g(3).try_cast("int")
-
-        def with_amount(p):
-            return lambda a: F.struct(
-                F.abs(qty * _money(p) - _money(a)).alias("fit"), F.lit(rank).alias("rank"),
-                strip(g(1)).alias("ref"), strip(g(2)).alias("designation"), qty.alias("qte"),
-                _money(p).alias("prix_unit"), _money(a).alias("montant"), strip(g(6)).alias("tva"))
-
-        per = F.flatten(F.transform(_digit_variants(g(4)),
-                                    lambda p: F.transform(_digit_variants(g(5)), with_amount(p))))
-        return F.when(line.rlike(pattern), per).otherwise(F.array())
+ITEM_FIELDS = ["ref", "designation", "qte", "prix_unit", "montant", "tva"]
 
-    cands = [reading(rank, pattern) for rank, pattern in enumerate(SPACE_READINGS)]
-    return F.array_sort(F.filter(F.concat(*cands), lambda c: c["fit"].isNotNull()))
 
+def _groups(line: Column, pattern: str, n: int) -> Column:
+    """``struct<g1..gn>`` of the pattern's groups (stripped, empty as null), null on no match."""
+    return F.when(line.rlike(pattern), F.struct(*[
+        F.nullif(strip(F.regexp_extract(line, pattern, i)), F.lit("")).alias(f"g{i}")
+        for i in range(1, n + 1)]))
 
-ITEM_FIELDS = ["ref", "designation", "qte", "prix_unit", "montant", "tva"]
 
+def _fits(r: Column, qty: Column, rank: int) -> Column:
+    """Every (price, amount) reading of one pattern's groups with its fit."""
+    def per_price(p):
+        def per_amount(a):
+            return F.struct(F.abs(qty * _money(p) - _money(a)).alias("fit"), F.lit(rank).alias("rank"),
+                            _money(p).alias("prix_unit"), _money(a).alias("montant"))
+        return F.transform(_digit_variants(r["g5"]), per_amount)
+    return F.flatten(F.transform(_digit_variants(r["g4"]), per_price))
 
-def _fields(s: Column) -> Column:
-    return F.struct(*[s[c].alias(c) for c in ITEM_FIELDS])
 
+def _best_space_reading(readings: list[str]) -> Column:
+    """The space-row reading whose quantity x price is nearest its amount.
 
-def recover_items(line: Column) -> Column:
-    """``struct<status, ref, designation, qte, prix_unit, montant, tva>`` for a candidate."""
-    def g(i):
-        return F.regexp_extract(line, ITEM_PATTERN, i)
-    strict = F.when(line.rlike(ITEM_PATTERN), F.struct(
-        strip(g(1)).alias("ref"), strip(g(2)).alias("designation"), g(3).try_cast("int").alias("qte"),
-        F.translate(g(4), ",", ".").try_cast(MONEY).alias("prix_unit"),
-        F.translate(g(5), ",", ".").try_cast(MONEY).alias("montant"), strip(g(6)).alias("tva")))
+    Every reading and every reading of a letter O is a candidate; ties keep the earlier
+    reading. ``readings`` name columns of extracted groups, computed once beforehand.
+    """
+    cands = []
+    for rank, name in enumerate(readings):
+        r = F.col(name)
+        qty = r["g3"].try_cast("int")
 
-    def b(i):
-        return F.nullif(strip(F.regexp_extract(line, BAR_ROW, i)), F.lit(""))
-    bar = F.when(line.rlike(BAR_ROW), F.struct(
-        b(1).alias("ref"), b(2).alias("designation"), b(3).try_cast("int").alias("qte"),
-        _money(b(4)).alias("prix_unit"), _money(b(5)).alias("montant"), b(6).alias("tva")))
+        cands.append(F.when(r.isNotNull(), _fits(r, qty, rank)).otherwise(F.array()))
+    return F.try_element_at(F.array_sort(F.filter(F.concat(*cands), lambda c: c["fit"].isNotNull())), F.lit(1))
 
-    cleaned = without_stray_marks(line)
-    spaced = F.try_element_at(_space_candidates(cleaned), F.lit(1))
 
-    def o(i):
-        return F.nullif(strip(F.regexp_extract(cleaned, ONE_PRICE_ROW, i)), F.lit(""))
-    one = F.when(cleaned.rlike(ONE_PRICE_ROW), F.struct(
-        o(1).alias("ref"), o(2).alias("designation"), o(3).try_cast("int").alias("qte"),
-        F.lit(None).cast(MONEY).alias("prix_unit"),
-        _money(F.translate(o(4), "O", "0")).alias("montant"), o(5).alias("tva")))
+def recover_candidates(df: DataFrame, line: str = "line") -> DataFrame:
+    """Adds ``status`` and the six item columns to each candidate row of ``df``.
 
-    recovered = F.coalesce(
-        F.when(bar["montant"].isNotNull() & bar["qte"].isNotNull(), bar),
-        F.when(spaced.isNotNull(), _fields(spaced)),
-        F.when(one["montant"].isNotNull(), one))
-    status = (F.when(strict.isNotNull(), F.lit("strict"))
-              .when(recovered.isNotNull(), F.lit("recovered")).otherwise(F.lit("rejected")))
-    best = F.coalesce(strict, recovered)
-    return F.struct(status.alias("status"), *[best[c].alias(c) for c in ITEM_FIELDS])
+    The work is staged: matches are extracted once into struct columns, the best-fitting
+    reading is chosen from them, then one reading is kept per line.
+    """
+    base = df.columns
+    raw = F.col(line)
+    s1 = df.withColumn("_clean", without_stray_marks(raw))
+    c = F.col("_clean")
+    s2 = s1.select(*base,
+                   _groups(raw, ITEM_PATTERN, 6).alias("_strict"),
+                   _groups(raw, BAR_ROW, 6).alias("_bar"),
+                   *[_groups(c, p, 6).alias(f"_space{i}") for i, p in enumerate(SPACE_READINGS)],
+                   _groups(c, ONE_PRICE_ROW, 5).alias("_one"))
+    readings = [f"_space{i}" for i in range(len(SPACE_READINGS))]
+    s3 = s2.select(*base, "_strict", "_bar", "_one", *readings, _best_space_reading(readings).alias("_fit"))
+
+    def item(g: Column, price: Column, amount: Column, tva: Column) -> Column:
+        return F.struct(g["g1"].alias("ref"), g["g2"].alias("designation"),
+                        g["g3"].try_cast("int").alias("qte"), price.alias("prix_unit"),
+                        amount.alias("montant"), tva.alias("tva"))
+
+    strict, bar, one, fit = F.col("_strict"), F.col("_bar"), F.col("_one"), F.col("_fit")
+    chosen_space = F.coalesce(*[F.when(fit["rank"] == i, F.col(n)) for i, n in enumerate(readings)])
+    s4 = s3.select(
+        *base,
+        F.when(strict.isNotNull(), item(strict, F.translate(strict["g4"], ",", ".").try_cast(MONEY),
+                                        F.translate(strict["g5"], ",", ".").try_cast(MONEY), strict["g6"]))
+         .alias("_strict_item"),
+        F.when(bar.isNotNull() & bar["g3"].rlike(r"^\d+$") & _money(bar["g5"]).isNotNull(),
+               item(bar, _money(bar["g4"]), _money(bar["g5"]), bar["g6"])).alias("_bar_item"),
+        F.when(fit.isNotNull(), item(chosen_space, fit["prix_unit"], fit["montant"], chosen_space["g6"])).alias("_space_item"),
+        F.when(one.isNotNull() & _money(F.translate(one["g4"], "O", "0")).isNotNull(),
+               item(one, F.lit(None).cast(MONEY), _money(F.translate(one["g4"], "O", "0")), one["g5"])).alias("_one_item"))
+    s5 = s4.select(*base,
+                   F.when(F.col("_strict_item").isNotNull(), F.lit("strict"))
+                   .when(F.coalesce("_bar_item", "_space_item", "_one_item").isNotNull(), F.lit("recovered"))
+                   .otherwise(F.lit("rejected")).alias("status"),
+                   F.coalesce("_strict_item", "_bar_item", "_space_item", "_one_item").alias("_item"))
+    return s5.select(*base, "status", *[F.col(f"_item.{f}").alias(f) for f in ITEM_FIELDS])
 
 
 def recover_item_lines(dumps: DataFrame) -> DataFrame:
@@ -142,8 +153,6 @@ def recover_item_lines(dumps: DataFrame) -> DataFrame:
     cands = F.filter(lines, lambda s: s["line"].rlike(CANDIDATE))
     rows = pages.select(*PAGE_KEY, F.explode(cands).alias("r"))
     out = rows.select(*PAGE_KEY, F.col("r.line_no").alias("line_no"), F.col("r.line").alias("line"),
-                      *[F.col(f"r.{r.name}").alias(r.name) for r in SUPPLIER_RULES],
-                      recover_items(F.col("r.line")).alias("x"))
-    return out.select(*PAGE_KEY, "line_no", F.col("x.status").alias("status"), "line",
-                      *[r.name for r in SUPPLIER_RULES],
-                      *[F.col(f"x.{c}").alias(c) for c in ITEM_FIELDS])
+                      *[F.col(f"r.{r.name}").alias(r.name) for r in SUPPLIER_RULES])
+    rec = recover_candidates(out, "line")
+    return rec.select(*PAGE_KEY, "line_no", "status", "line", *[r.name for r in SUPPLIER_RULES], *ITEM_FIELDS)

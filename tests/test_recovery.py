@@ -25,7 +25,7 @@ LINES = [
 
 @pytest.mark.parametrize("line,status,qte,price,amount,tva", LINES, ids=[l[0][:20] for l in LINES])
 def test_recover_one_line(spark, line, status, qte, price, amount, tva):
-    r = spark.createDataFrame([(line,)], ["line"]).select(recovery.recover_items(F.col("line")).alias("x")).first().x
+    r = recovery.recover_candidates(spark.createDataFrame([(line,)], ["line"])).first()
     assert r.status == status
     assert (r.qte, r.prix_unit, r.montant, r.tva) == (
         qte, None if price is None else Decimal(price), None if amount is None else Decimal(amount), tva)
