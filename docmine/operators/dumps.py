@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docmine.functions.text import strip
+from docmine.operators.partitioning import spread
 
 FILE_KEY = ["path", "modified"]
 PAGE_KEY = FILE_KEY + ["page_index"]
@@ -47,9 +48,13 @@ def page_array(text: Column) -> Column:
 
 
 def dump_pages(files: DataFrame) -> DataFrame:
-    """``(path, modified, page_index, banner, body)``: one row per page, body as cut."""
+    """``(path, modified, page_index, banner, body)``: one row per page, body as cut.
+
+    Pages are spread over the cluster when the dumps arrive in too few partitions, so
+    the per-line parsing that follows never runs in a single task.
+    """
     exploded = files.select(*FILE_KEY, F.posexplode(page_array(F.col("text"))).alias("pos", "page"))
-    return exploded.select(
+    return spread(exploded).select(
         *FILE_KEY,
         (F.col("pos") + 1).cast("int").alias("page_index"),
         F.col("page.banner").alias("banner"),

@@ -1,0 +1,21 @@
+"""Partitioning helpers for CPU-heavy, row-local work."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over the cluster when its scan yields too few partitions.
+
+    Parsing OCR text costs far more CPU per byte than moving it. A large table already
+    arrives in many scan splits and is left as it is (no shuffle); a table stored as a few
+    big row groups, or a handful of huge dumps, would otherwise be parsed by one task.
+    Streaming inputs are left alone.
+    """
+    if df.isStreaming:
+        return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
