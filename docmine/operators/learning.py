@@ -56,7 +56,7 @@ def shape_tokens(text: Column) -> Column:
         F.concat(F.lit("dig"), F.coalesce(share(digits), F.lit("none"))))
 
 
-def page_layout_model(num_features: int = 1 << 18):
+def page_layout_model(num_features: int = 1 << 16):
     """Pipeline: words, character trigrams and shape tokens -> hashed counts -> naive Bayes."""
     words = RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[\s|:;,]+", toLowercase=True)
     chars = RegexTokenizer(inputCol="text", outputCol="chars", pattern="", toLowercase=True, minTokenLength=1)
