@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from docmine.functions.text import flatten_newlines
+from docmine.operators.partitioning import spread
 
 DECODED = StructType([StructField("pages", ArrayType(StringType())),
                       StructField("error", StringType())])
@@ -50,7 +51,11 @@ def text_pages(content: Column) -> Column:
 
 
 def python_decoder(fn: Callable[[bytes], list[str]]) -> Callable[[Column], Column]:
-    """Wrap ``fn(bytes) -> [page text, ...]`` (e.g. render at 300 dpi, then OCR each page)."""
+    """Wrap ``fn(bytes) -> [page text, ...]`` (e.g. render at 300 dpi, then OCR each page).
+
+    Each Arrow batch holds whole files, so for large scans keep batches small with
+    ``spark.sql.execution.arrow.maxRecordsPerBatch`` (a few dozen files).
+    """
 
     def decode_batch(contents: pd.Series) -> pd.DataFrame:
         pages, errors = [], []
@@ -70,24 +75,34 @@ def python_decoder(fn: Callable[[bytes], list[str]]) -> Callable[[Column], Colum
 
 
 def decode_documents(docs: DataFrame, decoder: Callable[[Column], Column] = text_pages) -> DataFrame:
-    """``(path, pages, error)``: one row per document, pages null when it could not be read."""
+    """``(path, pages, error)``: one row per document, pages null when it could not be read.
+
+    A Python decoder (rendering and OCR) costs seconds per file, so documents are first
+    spread over every core when the scan yields fewer partitions than that; the built-in
+    decoder is cheap SQL and reads the scan as it comes.
+    """
+    if decoder is not text_pages:
+        docs = spread(docs)
     return (docs.select("path", decoder(F.col("content")).alias("d"))
             .select("path", F.col("d.pages").alias("pages"), F.col("d.error").alias("error")))
 
 
 def extract_pages(docs: DataFrame, decoder: Callable[[Column], Column] = text_pages) -> DataFrame:
     """One row per page of every readable document (``error`` null), and one row per
-    unreadable document with null page and text and a non-empty ``error``."""
+    unreadable document with null page and text and a non-empty ``error``.
+
+    Decoding happens once per document: readable and unreadable documents come out of
+    the same pass (``posexplode_outer``), so an OCR decoder never runs twice on a file.
+    """
     decoded = decode_documents(docs, decoder)
-    ok = (decoded.where(F.col("pages").isNotNull())
-          .select("path", F.posexplode("pages").alias("pos", "text"))
-          .select("path", (F.col("pos") + 1).cast("int").alias("page_no"), "text",
-                  F.lit(None).cast("string").alias("error")))
-    bad = (decoded.where(F.col("pages").isNull())
-           .select("path", F.lit(None).cast("int").alias("page_no"),
-                   F.lit(None).cast("string").alias("text"),
-                   F.coalesce("error", F.lit("unreadable document")).alias("error")))
-    return ok.unionByName(bad)
+    pages = F.col("pages")
+    readable = pages.isNotNull() & (F.size(pages) > 0)
+    one_pass = decoded.select(
+        "path", F.when(readable, pages).alias("pages"),
+        F.when(pages.isNull(), F.coalesce("error", F.lit("unreadable document")))
+         .when(~readable, F.lit("document has no pages")).alias("error"))
+    return (one_pass.select("path", F.posexplode_outer("pages").alias("pos", "text"), "error")
+            .select("path", (F.col("pos") + 1).cast("int").alias("page_no"), "text", "error"))
 
 
 def assemble_documents(docs: DataFrame, sep: str = " ",

@@ -136,3 +136,25 @@ def test_python_decoder_keeps_going_after_a_bad_file(spark):
     assert [(r.path, r.page_no, r.text) for r in rows] == [
         ("a.pdf", 1, "p1"), ("a.pdf", 2, "p2"), ("b.pdf", None, None)]
     assert "cannot render" in rows[2].error
+
+
+def test_python_decoder_runs_once_per_document(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    def decode(b: bytes):
+        calls.add(1)
+        if b == b"EMPTY":
+            return []
+        if b.startswith(b"BAD"):
+            raise ValueError("cannot render")
+        return b.decode().split("|")
+    d = spark.createDataFrame([("a.pdf", bytearray(b"p1|p2|p3")), ("b.pdf", bytearray(b"BAD")),
+                               ("c.pdf", bytearray(b"EMPTY")), ("d.pdf", bytearray(b"only"))],
+                              "path string, content binary")
+    # Sorted here rather than with orderBy, whose range sampling would run the plan again.
+    rows = sorted(docs.extract_pages(d, docs.python_decoder(decode)).collect(),
+                  key=lambda r: (r.path, r.page_no or 0))
+    assert calls.value == 4
+    assert [(r.path, r.page_no, r.text, r.error is None) for r in rows] == [
+        ("a.pdf", 1, "p1", True), ("a.pdf", 2, "p2", True), ("a.pdf", 3, "p3", True),
+        ("b.pdf", None, None, False), ("c.pdf", None, None, False), ("d.pdf", 1, "only", True)]
