@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docmine.functions.numbers import MONEY
+from docmine.functions.numbers import MONEY, total
 from docmine.functions.text import strip
 from docmine.operators.dumps import PAGE_KEY, dump_files, dump_pages, page_lines
 from docmine.operators.invoice_lines import carried_fields
@@ -156,3 +156,23 @@ def recover_item_lines(dumps: DataFrame) -> DataFrame:
                       *[F.col(f"r.{r.name}").alias(r.name) for r in SUPPLIER_RULES])
     rec = recover_candidates(out, "line")
     return rec.select(*PAGE_KEY, "line_no", "status", "line", *[r.name for r in SUPPLIER_RULES], *ITEM_FIELDS)
+
+
+def spend_with_recovered(candidates: DataFrame) -> DataFrame:
+    """Per supplier named on candidate item lines: the amount and count of strict lines,
+    the amount once recovered lines are added, and how many candidates stayed rejected.
+
+    ``candidates`` is the output of ``recover_item_lines``. The gap between ``montant``
+    and ``strict_montant`` is the spend the strict item pattern alone would miss. One
+    grouping by supplier, combined map-side, so a supplier holding most lines costs one
+    partial row per task.
+    """
+    status = F.col("status")
+    return (candidates.where(F.col("fournisseur").isNotNull())
+            .groupBy("fournisseur")
+            .agg(total(F.when(status == "strict", F.col("montant"))).alias("strict_montant"),
+                 F.count_if(status == "strict").alias("strict_lines"),
+                 total(F.when(status != "rejected", F.col("montant"))).alias("montant"),
+                 F.count_if(status == "recovered").alias("recovered_lines"),
+                 F.count_if(status == "rejected").alias("rejected_lines"))
+            .orderBy(F.desc("montant"), F.asc("fournisseur")))

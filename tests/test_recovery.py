@@ -38,3 +38,30 @@ def test_candidates_in_a_dump(spark):
     rows = recovery.recover_item_lines(d).orderBy("line_no").collect()
     assert [r.status for r in rows] == [l[1] for l in LINES]
     assert all(r.num_facture == "24/0001" for r in rows)
+
+
+def test_spend_with_recovered_on_invented_dump(spark):
+    # Two invented pages of one dump, one per supplier (made up for the test).
+    text = ("===== a.pdf - Page 1 =====\nFournisseur: ALPHA\nN° VF 24/0001\n"
+            "AB-100 CABLE RESEAU 5 M 2 12,500 25,000 19 %\nZX-9 ECRAN 24 POUCES 3 400,000 1 200,000 7 %\n"
+            "SN:XYZ123**GARANTIE 1AN** 0%\n"
+            "===== a.pdf - Page 2 =====\nFournisseur: BETA\nN° VF 24/0002\n"
+            "CD-7 STYLO BLEU 10 1,000 10,000 19 %\n")
+    d = spark.createDataFrame([("d.txt", text), ("d.txt", text)], "path string, text string") \
+        .withColumn("modified", F.lit("2024-01-01 00:00:00").cast("timestamp_ntz"))
+    got = [tuple(r) for r in recovery.spend_with_recovered(recovery.recover_item_lines(d)).collect()]
+    assert got == [("ALPHA", Decimal("25.000"), 1, Decimal("1225.000"), 1, 1),
+                   ("BETA", Decimal("10.000"), 1, Decimal("10.000"), 0, 0)]
+
+
+def test_strict_spend_equals_strict_extraction(spark, data_root):
+    from docmine.plans import extraction
+
+    for scale in ("sf0.01", "odd"):
+        folder = f"{data_root}/{scale}"
+        mixed = {r.fournisseur: (r.strict_montant, r.strict_lines, r.montant)
+                 for r in extraction.spend_with_recovered_lines(spark, folder).collect()}
+        strict = {r.fournisseur: (r.montant, r.n_lines)
+                  for r in extraction.spend_by_supplier_from_dumps(spark, folder).collect()}
+        assert {k: v[:2] for k, v in mixed.items() if v[1] > 0} == strict
+        assert all(m >= s for s, _, m in mixed.values())
