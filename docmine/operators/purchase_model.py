@@ -123,29 +123,58 @@ def derive_invoice_dimension(lines: DataFrame) -> DataFrame:
                     F.col("h.fournisseur").alias("fournisseur")))
 
 
-# Line ids are file rank * 2^31 + the line's rank within its file; a file's text is a
+# Line ids are file rank * 2^31 + the line's ordinal within its file; a file's text is a
 # single string value, so it holds fewer than 2^31 lines.
 _FILE_STRIDE = 2 ** 31
+# Pages per block of the two-level prefix sum over a file's pages.
+_PAGE_BLOCK = 1024
+
+
+def _page_starts(rows: DataFrame) -> DataFrame:
+    """``(path, modified, page_index, page_start)`` for every page holding rows.
+
+    A page spans ``max(line_no)`` ordinals and starts after the spans of the file's
+    earlier pages, so ``page_start + line_no`` never repeats within a file and stays below
+    the file's line count. The running sum goes in two levels, over blocks of pages per
+    file and over pages within a block, so no window holds more than a file's block count
+    or one block of pages, however much of the input a single file carries.
+    """
+    from pyspark.sql import Window
+
+    file_key = ["path", "modified"]
+    pages = (rows.groupBy(*file_key, "page_index").agg(F.max("line_no").cast("bigint").alias("span"))
+             .withColumn("block", F.floor(F.col("page_index") / _PAGE_BLOCK)))
+    blocks = pages.groupBy(*file_key, "block").agg(F.sum("span").alias("block_span"))
+    before_block = Window.partitionBy(*file_key).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    block_starts = blocks.select(*file_key, "block",
+                                 F.coalesce(F.sum("block_span").over(before_block), F.lit(0)).alias("block_start"))
+    before_page = (Window.partitionBy(*file_key, "block").orderBy("page_index")
+                   .rowsBetween(Window.unboundedPreceding, -1))
+    in_block = pages.select(*file_key, "block", "page_index",
+                            F.coalesce(F.sum("span").over(before_page), F.lit(0)).alias("in_block"))
+    return (in_block.join(block_starts, [*file_key, "block"])
+            .select(*file_key, "page_index", (F.col("block_start") + F.col("in_block")).alias("page_start")))
 
 
 def derive_purchase_facts(lines: DataFrame) -> DataFrame:
     """Purchase fact rows with a stable BIGINT id, one per extracted line with an invoice.
 
     Files are ranked by ``(path, modified)`` with a distributed sort and ``zipWithIndex``
-    (no single-task global window); lines are ranked within their file. The same input
-    therefore always yields the same ids, and repeated item lines stay separate rows.
+    over the distinct files; a line's ordinal within its file comes from ``_page_starts``.
+    Lines meet the per-page table in one join on the page key, so a file holding a large
+    share of the lines is spread over its pages. The same input always yields the same
+    ids, and repeated item lines stay separate rows.
     """
-    from pyspark.sql import Window
-
     spark = lines.sparkSession
     rows = lines.where(F.col("num_facture").isNotNull())
     files = rows.select("path", "modified").distinct().orderBy("path", "modified")
     ranked = spark.createDataFrame(
         files.rdd.zipWithIndex().map(lambda p: (p[0][0], p[0][1], p[1])),
         "path string, modified timestamp_ntz, file_rank bigint")
-    in_file = Window.partitionBy("path", "modified").orderBy("page_index", "line_no")
-    with_ids = (rows.join(ranked, ["path", "modified"])
-                .withColumn("id", F.col("file_rank") * F.lit(_FILE_STRIDE)
-                            + F.row_number().over(in_file)))
+    pages = (_page_starts(rows).join(ranked, ["path", "modified"])
+             .select("path", "modified", "page_index",
+                     (F.col("file_rank") * F.lit(_FILE_STRIDE) + F.col("page_start")).alias("page_base")))
+    with_ids = (rows.join(pages, ["path", "modified", "page_index"])
+                .withColumn("id", F.col("page_base") + F.col("line_no")))
     return with_ids.select("id", "num_facture", "ref", "designation", "qte", "prix_unit",
                            "montant", "tva")

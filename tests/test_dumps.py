@@ -151,3 +151,28 @@ def test_dimensions_take_earliest_row(spark):
     assert [(r.fournisseur, r.adresse_f) for r in sup] == [("ACME", "A1")]
     inv = pm.derive_invoice_dimension(lines).collect()
     assert [(r.num_facture, r.code_client, r.date) for r in inv] == [("1/1", "C1", None)]
+
+
+def test_purchase_fact_ids_follow_source_order_across_page_blocks(spark):
+    from docmine.operators import purchase_model as pm
+
+    # Invented extracted lines: one file with pages spread over three blocks of pages
+    # (many pages without items), and a second, small file with a line lacking an invoice.
+    # Each reference names its source position so the ids can be checked against it.
+    rows = []
+    for page in range(0, 2600, 3):
+        for line in (2, 5, 9)[: 1 + page % 3]:
+            rows.append(("big.txt", page, line, "24/0001", f"big:{page:05d}:{line}"))
+    rows += [("small.txt", 0, 4, "24/0002", "small:00000:4"), ("small.txt", 1, 1, None, "small:00001:1")]
+    df = (spark.createDataFrame(rows, "path string, page_index int, line_no int, num_facture string, ref string")
+          .withColumn("modified", F.lit("2024-01-01 00:00:00").cast("timestamp_ntz"))
+          .withColumn("designation", F.lit("X"))
+          .withColumn("qte", F.lit(1))
+          .withColumn("prix_unit", F.lit(None).cast("decimal(18,3)"))
+          .withColumn("montant", F.lit(None).cast("decimal(18,3)"))
+          .withColumn("tva", F.lit(None).cast("string")))
+    facts = pm.derive_purchase_facts(df).collect()
+    assert len(facts) == len(rows) - 1
+    by_source = [r.id for r in sorted(facts, key=lambda r: r.ref)]
+    assert all(a < b for a, b in zip(by_source, by_source[1:]))
+    assert sorted(r.id for r in facts) == sorted(r.id for r in pm.derive_purchase_facts(df).collect())
