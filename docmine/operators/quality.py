@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from docmine.functions.text import collapse_spaces
+
 
 def orphan_purchase_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Lines whose invoice number (exact text) has no header row."""
@@ -80,3 +82,51 @@ def supplier_name_variants(*name_columns: DataFrame) -> DataFrame:
     return (keyed.groupBy("name_key")
             .agg(F.array_sort(F.collect_list("fournisseur")).alias("variants"))
             .where(F.size("variants") >= 2))
+
+
+CONTACT_FIELDS = ["adresse_f", "tel_fournisseur", "fax_fournisseur"]
+
+
+def supplier_directory_drift(extracted: DataFrame, directory: DataFrame) -> DataFrame:
+    """Suppliers read from invoices whose directory entry is missing or disagrees.
+
+    ``extracted`` has one row per supplier name with the contacts printed on its
+    invoices (``adresse_f, tel_fournisseur, fax_fournisseur``); ``directory`` is the
+    supplier directory in the same shape, repeated rows allowed. Names meet on their
+    normal form (``name_key``) and contacts compare with white space collapsed. A contact
+    printed on the invoices differs when no directory entry of the name holds it (an
+    entry without it included); one the invoices do not show is no evidence either way.
+
+    ``status`` is ``missing`` (no directory entry), ``contacts_differ`` (``differing``
+    lists the contacts no entry holds) or ``name_differs`` (contacts agree, but no entry
+    spells the name exactly as the invoices do). The directory is first reduced to one
+    row per normal form, a set of distinct entries combined map-side, so the join is one
+    row to one row however often the directory repeats a supplier.
+    """
+    def norm(c):
+        return collapse_spaces(F.col(c))
+
+    entries = (directory.where(F.col("fournisseur").isNotNull())
+               .select(name_key("fournisseur").alias("name_key"),
+                       F.struct(F.col("fournisseur").alias("name"),
+                                *[norm(c).alias(c) for c in CONTACT_FIELDS]).alias("entry"))
+               .groupBy("name_key").agg(F.collect_set("entry").alias("entries")))
+    ours = (extracted.where(F.col("fournisseur").isNotNull())
+            .select("fournisseur", *CONTACT_FIELDS, name_key("fournisseur").alias("name_key"),
+                    *[norm(c).alias(f"_{c}") for c in CONTACT_FIELDS]))
+    j = ours.join(entries, "name_key", "left")
+    def held(c):
+        return lambda e: e[c].eqNullSafe(F.col(f"_{c}"))
+
+    differing = F.filter(F.array(*[
+        F.when(F.col(f"_{c}").isNotNull() & ~F.exists("entries", held(c)), F.lit(c))
+        for c in CONTACT_FIELDS]), lambda x: x.isNotNull())
+    exact = F.exists("entries", lambda e: e["name"] == F.col("fournisseur"))
+    status = (F.when(F.col("entries").isNull(), F.lit("missing"))
+              .when(F.size(differing) > 0, F.lit("contacts_differ"))
+              .when(~exact, F.lit("name_differs")))
+    return (j.select("fournisseur", status.alias("status"),
+                     F.when(F.col("entries").isNotNull(), differing).alias("differing"),
+                     F.array_sort(F.array_distinct(F.transform("entries", lambda e: e["name"]))).alias("directory_names"),
+                     *CONTACT_FIELDS)
+            .where(F.col("status").isNotNull()))

@@ -45,6 +45,15 @@ def product_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.product_spellings(_t(spark, tables_dir, "purchase_lines"))
 
 
+def supplier_directory_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Suppliers on the OCR invoices that the directory lacks or holds other contacts for."""
+    from docmine.operators import invoice_lines, purchase_model
+
+    extracted = purchase_model.derive_supplier_dimension(
+        invoice_lines.extract_invoice_lines(_t(spark, tables_dir, "invoice_dumps")))
+    return quality.supplier_directory_drift(extracted, _t(spark, tables_dir, "supplier_contacts"))
+
+
 def product_name_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clusters of references and descriptions linked through shared lines."""
     return graph.product_name_clusters(_t(spark, tables_dir, "purchase_lines"))

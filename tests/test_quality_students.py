@@ -89,3 +89,72 @@ def test_components_of_a_long_chain(spark):
     comp = graph.connected_components(edges)
     assert comp.select("component").distinct().collect()[0].component == "n0000"
     assert comp.count() == n + 1
+
+
+def test_directory_drift_on_invented_suppliers(spark):
+    from docmine.operators import quality as q
+
+    cols = "fournisseur string, adresse_f string, tel_fournisseur string, fax_fournisseur string"
+    # Invented suppliers (made up for the test).
+    extracted = spark.createDataFrame([
+        ("Alpha SA", "1 Rue A", "70 000 001", None),         # fax not printed: agrees
+        ("Beta SARL", "2 Rue  B", "70 000 002", "71 000 002"),  # matches the second entry
+        ("Gamma", "3 Rue C", "70 000 003", None),            # directory lacks the address
+        ("Delta", "4 Rue D", "70 000 009", None),            # other phone in the directory
+        ("Epsilon", "5 Rue E", None, None),                  # not in the directory
+        ("zeta  shop", "6 Rue F", None, None),               # directory spells it otherwise
+    ], cols)
+    directory = spark.createDataFrame([
+        ("Alpha SA", "1 Rue A", "70 000 001", "71 000 001"),
+        ("Beta SARL", "2 Rue B", "70 000 002", "79 999 999"),
+        ("Beta SARL", "2 Rue B", "70 000 002", "71 000 002"),
+        ("Beta SARL", "2 Rue B", "70 000 002", "71 000 002"),
+        ("Gamma", None, "70 000 003", None),
+        ("Delta", "4 Rue D", "70 000 004", None),
+        ("Zeta Shop", "6 Rue F", None, None),
+        (None, "7 Rue G", None, None),
+    ], cols)
+    got = {r.fournisseur: (r.status, r.differing, r.directory_names)
+           for r in q.supplier_directory_drift(extracted, directory).collect()}
+    assert got == {
+        "Gamma": ("contacts_differ", ["adresse_f"], ["Gamma"]),
+        "Delta": ("contacts_differ", ["tel_fournisseur"], ["Delta"]),
+        "Epsilon": ("missing", None, None),
+        "zeta  shop": ("name_differs", [], ["Zeta Shop"]),
+    }
+
+
+def test_directory_drift_matches_a_plain_recount(spark, data_root):
+    import unicodedata
+
+    from docmine.operators import invoice_lines, purchase_model
+    from docmine.operators import quality as q
+
+    def key(s):
+        return " ".join(unicodedata.normalize("NFC", s).lower().split())
+
+    def norm(s):
+        return None if s is None else " ".join(s.split())
+
+    fields = ["adresse_f", "tel_fournisseur", "fax_fournisseur"]
+    for scale in ("sf0.01", "odd"):
+        folder = f"{data_root}/{scale}"
+        extracted = purchase_model.derive_supplier_dimension(
+            invoice_lines.extract_invoice_lines(spark.read.parquet(f"{folder}/invoice_dumps.parquet")))
+        directory = spark.read.parquet(f"{folder}/supplier_contacts.parquet")
+        entries = {}
+        for r in directory.collect():
+            if r.fournisseur is not None:
+                entries.setdefault(key(r.fournisseur), []).append(r)
+        want = {}
+        for r in extracted.collect():
+            es = entries.get(key(r.fournisseur))
+            if es is None:
+                want[r.fournisseur] = "missing"
+                continue
+            if any(r[f] is not None and all(norm(e[f]) != norm(r[f]) for e in es) for f in fields):
+                want[r.fournisseur] = "contacts_differ"
+            elif all(e.fournisseur != r.fournisseur for e in es):
+                want[r.fournisseur] = "name_differs"
+        got = {r.fournisseur: r.status for r in q.supplier_directory_drift(extracted, directory).collect()}
+        assert got == want, scale
