@@ -82,3 +82,33 @@ def cv_skill_tags(texts: DataFrame) -> DataFrame:
     """``(Fichier, skills)``: whole-word skills of each readable CV, in list order."""
     return (texts.where(F.col("error").isNull())
             .select(F.col("path").alias("Fichier"), skill_tags(F.col("text"), "token").alias("skills")))
+
+
+def duplicate_candidates(profiles: DataFrame) -> DataFrame:
+    """CV documents that belong to the same candidate, linked by e-mail or phone number.
+
+    ``profiles`` has ``Fichier, Email, Téléphone`` (as ``cv_profiles`` gives). Documents
+    and contacts (e-mail in lower case, phone as its digits) form a graph; documents of
+    one connected component are one candidate, even when only a chain of shared contacts
+    links them. One row per document of a candidate with two or more documents:
+    ``candidate`` (its smallest document path), ``n_documents`` and the document's own
+    contacts. The output has no per-candidate lists, so a contact shared by very many
+    documents costs rows, never one oversized value.
+    """
+    from docmine.operators.graph import connected_components
+
+    email = F.nullif(F.lower(F.trim(F.col("Email"))), F.lit(""))
+    phone = F.nullif(F.regexp_replace(F.col("Téléphone"), r"[^0-9]", ""), F.lit(""))
+    links = profiles.select(F.concat(F.lit("d"), F.col("Fichier")).alias("src"),
+                            F.concat(F.lit("e"), email).alias("e"), F.concat(F.lit("t"), phone).alias("t"))
+    edges = (links.select("src", F.col("e").alias("dst"))
+             .unionByName(links.select("src", F.col("t").alias("dst")))
+             .where(F.col("dst").isNotNull()))
+    documents = (connected_components(edges).where(F.col("node").startswith("d"))
+                 .select(F.expr("substring(node, 2)").alias("Fichier"), "component"))
+    sizes = (documents.groupBy("component")
+             .agg(F.count(F.lit(1)).alias("n_documents"), F.min("Fichier").alias("candidate"))
+             .where(F.col("n_documents") >= 2))
+    return (documents.join(sizes, "component")
+            .join(profiles.select("Fichier", "Email", "Téléphone"), "Fichier")
+            .select("candidate", "Fichier", "n_documents", "Email", "Téléphone"))

@@ -102,3 +102,15 @@ def extract_cv_profiles(spark: SparkSession, tables_dir: str, run_id: str | None
 def cv_skill_tags_whole_word(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole-word skills named in each readable CV."""
     return cv.cv_skill_tags(_cv_texts(spark, tables_dir))
+
+
+def cv_duplicate_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """CV documents of the same candidate, linked through shared e-mails or phones.
+
+    The contacts of every CV are extracted once and written to a fresh folder under the
+    shared folder, so a decoder never runs again for the graph rounds or the final join.
+    """
+    contacts = cv.cv_profiles(_cv_texts(spark, tables_dir)).select("Fichier", "Email", "Téléphone")
+    path = fresh_path(spark, "cv_contacts")
+    contacts.write.parquet(path)
+    return cv.duplicate_candidates(spark.read.parquet(path))

@@ -158,3 +158,49 @@ def test_python_decoder_runs_once_per_document(spark):
     assert [(r.path, r.page_no, r.text, r.error is None) for r in rows] == [
         ("a.pdf", 1, "p1", True), ("a.pdf", 2, "p2", True), ("a.pdf", 3, "p3", True),
         ("b.pdf", None, None, False), ("c.pdf", None, None, False), ("d.pdf", 1, "only", True)]
+
+
+def test_duplicate_candidates_follow_chains_of_contacts(spark):
+    # Invented CV contacts (made up for the test).
+    profiles = spark.createDataFrame([
+        ("cv/a.pdf", "Amel@Mail.example", "+216 20 000 001"),
+        ("cv/b.pdf", "amel@mail.example ", None),
+        ("cv/c.pdf", None, "+216 20 000 001"),
+        ("cv/d.pdf", "other@mail.example", "+216 20 000 002"),
+        ("cv/e.pdf", None, None),
+        ("cv/f.pdf", None, None),
+        ("cv/g.pdf", "", "+216-20-000-002"),
+    ], "Fichier string, Email string, `Téléphone` string")
+    got = sorted((r.candidate, r.Fichier, r.n_documents) for r in cv.duplicate_candidates(profiles).collect())
+    assert got == [("cv/a.pdf", "cv/a.pdf", 3), ("cv/a.pdf", "cv/b.pdf", 3), ("cv/a.pdf", "cv/c.pdf", 3),
+                   ("cv/d.pdf", "cv/d.pdf", 2), ("cv/d.pdf", "cv/g.pdf", 2)]
+
+
+def test_duplicate_candidates_match_union_find(spark, data_root):
+    for scale in ("sf0.01", "odd"):
+        rows = plans.cv_duplicate_candidates(spark, f"{data_root}/{scale}").collect()
+        profiles = cv.cv_profiles(docs.document_texts(docs.pdf_documents(
+            spark.read.parquet(f"{data_root}/{scale}/scan_files.parquet"), "cv/"), sep=" ")).collect()
+        parent = {}
+
+        def find(x):
+            while parent.setdefault(x, x) != x:
+                x = parent[x]
+            return x
+
+        for p in profiles:
+            keys = []
+            if p.Email and p.Email.strip():
+                keys.append("e" + p.Email.strip().lower())
+            digits = re.sub(r"[^0-9]", "", p["Téléphone"] or "")
+            if digits:
+                keys.append("t" + digits)
+            for k in keys:
+                parent[find("d" + p.Fichier)] = find(k)
+        groups = {}
+        for p in profiles:
+            if ("d" + p.Fichier) in parent:
+                groups.setdefault(find("d" + p.Fichier), []).append(p.Fichier)
+        want = sorted((min(g), f, len(g)) for g in groups.values() if len(g) >= 2 for f in g)
+        assert sorted((r.candidate, r.Fichier, r.n_documents) for r in rows) == want, scale
+        assert len(want) > 0 or scale == "odd"
