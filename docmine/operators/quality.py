@@ -100,17 +100,20 @@ def supplier_directory_drift(extracted: DataFrame, directory: DataFrame) -> Data
     ``status`` is ``missing`` (no directory entry), ``contacts_differ`` (``differing``
     lists the contacts no entry holds) or ``name_differs`` (contacts agree, but no entry
     spells the name exactly as the invoices do). The directory is first reduced to one
-    row per normal form, a set of distinct entries combined map-side, so the join is one
-    row to one row however often the directory repeats a supplier.
+    row per spelling (a set of distinct entries, combined map-side), the Python normal
+    form runs on those distinct spellings only, and the spellings of one normal form are
+    merged, so the join is one row to one row however often the directory repeats a
+    supplier.
     """
     def norm(c):
         return collapse_spaces(F.col(c))
 
-    entries = (directory.where(F.col("fournisseur").isNotNull())
-               .select(name_key("fournisseur").alias("name_key"),
-                       F.struct(F.col("fournisseur").alias("name"),
-                                *[norm(c).alias(c) for c in CONTACT_FIELDS]).alias("entry"))
-               .groupBy("name_key").agg(F.collect_set("entry").alias("entries")))
+    per_spelling = (directory.where(F.col("fournisseur").isNotNull())
+                    .groupBy("fournisseur")
+                    .agg(F.collect_set(F.struct(F.col("fournisseur").alias("name"),
+                                                *[norm(c).alias(c) for c in CONTACT_FIELDS])).alias("e")))
+    entries = (per_spelling.select(name_key("fournisseur").alias("name_key"), "e")
+               .groupBy("name_key").agg(F.flatten(F.collect_list("e")).alias("entries")))
     ours = (extracted.where(F.col("fournisseur").isNotNull())
             .select("fournisseur", *CONTACT_FIELDS, name_key("fournisseur").alias("name_key"),
                     *[norm(c).alias(f"_{c}") for c in CONTACT_FIELDS]))
