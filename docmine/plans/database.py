@@ -14,15 +14,15 @@ PURCHASE_TABLES = ["facture", "fournisseur", "achat"]
 
 
 def export_tables(db, tables: list[str], root: str, sep: str = ",") -> DataFrame:
-    """Write each table to ``<root>/<table>_export`` (CSV with header) and report
-    ``(table_name, path, n_rows)`` counted from the written files."""
+    """Write each table to ``<root>/<table>_export`` (CSV with header; the folder must not
+    exist yet) and report ``(table_name, path, n_rows)`` counted from the written files."""
     spark = None
     reports = []
     for t in tables:
         df = db.read(t)
         spark = df.sparkSession
         path = f"{root}/{t}_export"
-        write_csv(df, path, sep=sep)
+        write_csv(df, path, sep=sep, mode="errorifexists")
         written = spark.read.csv(path, header=True, sep=sep, escape='"')
         reports.append(written.agg(F.count(F.lit(1)).alias("n_rows"))
                        .select(F.lit(t).alias("table_name"), F.lit(path).alias("path"), "n_rows"))

@@ -8,6 +8,7 @@ pass another decoder to the operators to run a renderer and OCR engine instead.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,18 +58,20 @@ def duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ocr_documents_to_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One ``(filename, extracted_text)`` row per readable invoice document, each once,
-    also published as one CSV file with a header and doubled quotes."""
+    also published as one CSV file with a header and doubled quotes, in a new folder of
+    this run under ``<shared folder>/docmine/exports``."""
     out = docs.document_texts_for_csv(docs.pdf_documents(_files(spark, tables_dir), INVOICE_PREFIX))
     path = fresh_path(spark, "document_texts")
     out.write.parquet(path)
     rows = spark.read.parquet(path)
-    write_single_csv(rows, work_path(spark, "exports", DOCUMENT_CSV), sep=",", sort_by=["filename"])
+    write_single_csv(rows, f"{fresh_path(spark, 'exports')}/{DOCUMENT_CSV}", sep=",", sort_by=["filename"])
     return rows
 
 
 def ocr_invoice_folder_to_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page of every readable invoice document as a bannered block, also written,
-    ordered by path and page, as one UTF-8 text dump.
+    ordered by path and page, as one UTF-8 text dump in a new folder of this run under
+    ``<shared folder>/docmine/exports``.
 
     Blocks are written one per line without their first newline, so the file reads as
     the blocks joined together (plus one final newline).
@@ -79,7 +82,7 @@ def ocr_invoice_folder_to_dump(spark: SparkSession, tables_dir: str) -> DataFram
     blocks.write.parquet(path)
     rows = spark.read.parquet(path)
     write_single_text(rows.withColumn("line", F.expr("substring(block, 2)")), "line",
-                      work_path(spark, "exports", DUMP_FILE), sort_by=["path", "page_no"])
+                      f"{fresh_path(spark, 'exports')}/{DUMP_FILE}", sort_by=["path", "page_no"])
     return rows
 
 
@@ -89,12 +92,12 @@ def _cv_texts(spark, d):
 
 def extract_cv_profiles(spark: SparkSession, tables_dir: str, run_id: str | None = None) -> DataFrame:
     """One profile row per CV document (errors included), also written as a new CSV
-    output stamped with the run time (``yyyyMMdd_HHmmss``)."""
+    output stamped with the run time (``yyyyMMdd_HHmmss`` and a short unique suffix)."""
     profiles = cv.cv_profiles(_cv_texts(spark, tables_dir))
     path = fresh_path(spark, "cv_profiles_rows")
     profiles.write.parquet(path)
     rows = spark.read.parquet(path)
-    stamp = run_id or datetime.now(timezone.utc).strftime("%Y%m%d_%H%M%S")
+    stamp = run_id or f"{datetime.now(timezone.utc).strftime('%Y%m%d_%H%M%S')}-{uuid.uuid4().hex[:8]}"
     write_run(rows, work_path(spark, "cv_profiles"), stamp)
     return rows
 
