@@ -26,11 +26,18 @@ REVIEW_COLUMNS = [*PAGE_KEY, "num_facture", "fournisseur", "n_items", "items_mon
 
 
 def page_item_totals(candidates: DataFrame) -> DataFrame:
-    """``(page key, n_items, n_amounts, items_montant)`` over strict and recovered lines."""
-    kept = candidates.where(F.col("status") != "rejected")
-    return (kept.groupBy(*PAGE_KEY)
-            .agg(F.count(F.lit(1)).alias("n_items"), F.count("montant").alias("n_amounts"),
-                 F.sum("montant").cast(TOTAL).alias("items_montant")))
+    """``(page key, n_items, n_amounts, items_montant)`` over strict and recovered lines.
+
+    Rejected candidates are left out inside the aggregates rather than by a filter in
+    front of them: a filter on ``status`` would be pushed below the projection that
+    computes it and repeat the whole recovery of every line.
+    """
+    kept = F.col("status") != "rejected"
+    return (candidates.groupBy(*PAGE_KEY)
+            .agg(F.count_if(kept).alias("n_items"),
+                 F.count_if(kept & F.col("montant").isNotNull()).alias("n_amounts"),
+                 F.sum(F.when(kept, F.col("montant"))).cast(TOTAL).alias("items_montant"))
+            .where(F.col("n_items") > 0))
 
 
 def review_pages(summaries: DataFrame, item_totals: DataFrame) -> DataFrame:
