@@ -204,3 +204,23 @@ def test_duplicate_candidates_match_union_find(spark, data_root):
         want = sorted((min(g), f, len(g)) for g in groups.values() if len(g) >= 2 for f in g)
         assert sorted((r.candidate, r.Fichier, r.n_documents) for r in rows) == want, scale
         assert len(want) > 0 or scale == "odd"
+
+
+def test_cv_profile_run_is_written_and_reads_back(spark, data_root):
+    import uuid
+
+    from docmine.session import work_path
+
+    folder = f"{data_root}/odd"
+    run_id = f"test-{uuid.uuid4().hex}"
+    rows = plans.extract_cv_profiles(spark, folder, run_id=run_id)
+    got = rows.collect()
+    n_docs = plans.documents_processed(spark, folder).first().n
+    assert len(got) == n_docs == len({r.Fichier for r in got})
+    assert all(r.Texte_Complet.startswith("Erreur: ") for r in got if r.Email is None and r.Compétences is None)
+    written = spark.read.csv(f"{work_path(spark, 'cv_profiles')}/run_id={run_id}", header=True, escape='"',
+                             multiLine=True)
+
+    def norm(r):
+        return tuple("" if v is None else str(v) for v in r)
+    assert sorted(norm(r) for r in written.select(*rows.columns).collect()) == sorted(norm(r) for r in got)
