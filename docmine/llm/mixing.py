@@ -16,8 +16,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from docmine.session import ensure_checkpoint_dir
+
 WORD = r"[^\x20\x09-\x0D]+"
-BINS = 4096
+BINS = 256
 
 
 def count_words(text: Column) -> Column:
@@ -62,8 +64,9 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     documents of their own, which may swap their copies among themselves. Other columns of
     ``docs`` are ignored. An empty table gives an empty mix.
     """
-    size = count_words(F.col(text_col))
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), size.alias("size"))
+    ensure_checkpoint_dir(docs.sparkSession)
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
+                       count_words(F.col(text_col)).alias("size")).checkpoint()  # the texts are read once
     rows = (rows.withColumn("size_class", F.when(F.col("size") > 0, F.floor(F.log2("size") * 4)).otherwise(-1))
             .withColumn("bin", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(BINS))))
     cell = ["source_key", "size_class", "bin"]
