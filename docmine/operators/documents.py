@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from docmine.functions.text import flatten_newlines
-from docmine.operators.partitioning import spread
 
 DECODED = StructType([StructField("pages", ArrayType(StringType())),
                       StructField("error", StringType())])
@@ -78,11 +77,10 @@ def decode_documents(docs: DataFrame, decoder: Callable[[Column], Column] = text
     """``(path, pages, error)``: one row per document, pages null when it could not be read.
 
     A Python decoder (rendering and OCR) costs seconds per file, so documents are first
-    spread over every core when the scan yields fewer partitions than that; the built-in
-    decoder is cheap SQL and reads the scan as it comes.
+    dealt out over every core; the built-in decoder is cheap SQL and reads the scan as it comes.
     """
     if decoder is not text_pages:
-        docs = spread(docs)
+        docs = docs.repartition(docs.sparkSession.sparkContext.defaultParallelism * 4, "path")
     return (docs.select("path", decoder(F.col("content")).alias("d"))
             .select("path", F.col("d.pages").alias("pages"), F.col("d.error").alias("error")))
 

@@ -2,8 +2,8 @@
 
 A dump is one text file holding many recognised pages, each led by a banner line
 ``===== <source file> - Page <n> =====`` (or ``===== Page <n> =====``). Pages are cut with
-array functions on the file's own row, so splitting needs no shuffle: a page, and every
-line of it, is produced by the task that read the file. Order is explicit: ``page_index``
+array functions on the file's own row; pages are then dealt out by their key, which also
+drops copies of a file. Order is explicit: ``page_index``
 counts pages in file order and ``line_no`` lines within a page, both from 1.
 """
 
@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docmine.functions.text import strip
-from docmine.operators.partitioning import spread
 
 FILE_KEY = ["path", "modified"]
 PAGE_KEY = FILE_KEY + ["page_index"]
@@ -26,11 +25,6 @@ BANNER_CAPTURE = r"(?md)^(=====.*=====)$"
 BANNER_FIELDS = r"^===== (?:(.*) - )?Page (\d+) =====$"
 
 
-def dump_files(dumps: DataFrame) -> DataFrame:
-    """One row per distinct ``(path, modified)``: rows listed twice are copies, read once."""
-    return dumps.dropDuplicates(FILE_KEY)
-
-
 def _without_cr(text: Column) -> Column:
     return F.regexp_replace(text, "\r", "")
 
@@ -48,13 +42,9 @@ def page_array(text: Column) -> Column:
 
 
 def dump_pages(files: DataFrame) -> DataFrame:
-    """``(path, modified, page_index, banner, body)``: one row per page, body as cut.
-
-    Pages are spread over the cluster when the dumps arrive in too few partitions, so
-    the per-line parsing that follows never runs in a single task.
-    """
+    """``(path, modified, page_index, banner, body)``: one row per page, body as cut."""
     exploded = files.select(*FILE_KEY, F.posexplode(page_array(F.col("text"))).alias("pos", "page"))
-    return spread(exploded).select(
+    return exploded.select(
         *FILE_KEY,
         (F.col("pos") + 1).cast("int").alias("page_index"),
         F.col("page.banner").alias("banner"),
@@ -62,13 +52,22 @@ def dump_pages(files: DataFrame) -> DataFrame:
     )
 
 
+def distinct_pages(dumps: DataFrame) -> DataFrame:
+    """The pages of every distinct ``(path, modified)``; rows listed twice are copies.
+
+    Copies meet page by page. That one shuffle also spreads the pages over the cluster, so
+    the costly parsing of their lines never stays with the task that read a large dump.
+    """
+    return dump_pages(dumps).dropDuplicates(PAGE_KEY)
+
+
 def split_dump_pages(dumps: DataFrame) -> DataFrame:
     """One row per page of every distinct dump file, blank pages included.
 
     ``text`` is the page body with outer white space removed; ``source_file`` and
     ``page_no`` are read from the banner (``source_file`` null for ``===== Page <n> =====``).
     """
-    pages = dump_pages(dump_files(dumps))
+    pages = distinct_pages(dumps)
     return pages.select(
         *PAGE_KEY,
         F.nullif(F.regexp_extract("banner", BANNER_FIELDS, 1), F.lit("")).alias("source_file"),
@@ -84,7 +83,7 @@ def page_lines(body: Column) -> Column:
 
 def explode_page_lines(dumps: DataFrame) -> DataFrame:
     """Every line of every page, in order, empty lines included."""
-    pages = dump_pages(dump_files(dumps))
+    pages = distinct_pages(dumps)
     return pages.select(
         *PAGE_KEY,
         F.posexplode(page_lines(F.col("body"))).alias("pos", "line"),

@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from docmine.session import ensure_checkpoint_dir
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame | None = None,
-                         max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """``(node, component)`` for every node of ``edges(src, dst)`` (and of ``nodes(node)``).
 
     ``component`` is the smallest node id of the node's component.
@@ -31,7 +30,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None,
     if nodes is not None:
         seeds = seeds.unionByName(nodes.select("node"))
     labels = seeds.distinct().select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         offered = both.join(labels.withColumnRenamed("node", "a"), "a").select(F.col("b").alias("node"), "label")
         step = (labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
                 .checkpoint())
@@ -44,7 +43,6 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None,
         labels = jumped
         if changed == 0:
             return labels.select("node", F.col("label").alias("component"))
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
 def product_name_clusters(lines: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 
 from docmine.functions.numbers import MONEY, decimal_comma
 from docmine.functions.text import strip
-from docmine.operators.dumps import LINE_KEY, PAGE_KEY, dump_pages, page_lines
+from docmine.operators.dumps import PAGE_KEY, distinct_pages, dump_pages, page_lines
 from docmine.operators.rules import (CLIENT_RULES, ITEM_PATTERN, SUMMARY_RULES, SUPPLIER_RULES,
                                      FieldRule)
 
@@ -76,9 +76,9 @@ def _item_columns(line: Column) -> list[Column]:
 def item_lines(dumps: DataFrame, rules: list[FieldRule]) -> DataFrame:
     """Item lines with the header fields of ``rules``, one per item line of every row.
 
-    Row-local (no shuffle, no state), so it serves batch and streaming jobs alike.
+    A stream is row-local (no state) and expects each file once; a batch drops copies of files.
     """
-    pages = dump_pages(dumps)
+    pages = dump_pages(dumps) if dumps.isStreaming else distinct_pages(dumps)
     lines = carried_fields(page_lines(F.col("body")), rules)
     items = F.filter(lines, lambda s: s["line"].rlike(ITEM_PATTERN))
     rows = pages.select(*PAGE_KEY, F.explode(items).alias("r"))
@@ -88,12 +88,8 @@ def item_lines(dumps: DataFrame, rules: list[FieldRule]) -> DataFrame:
 
 
 def extract_item_lines(dumps: DataFrame, rules: list[FieldRule]) -> DataFrame:
-    """``item_lines`` keyed by file, page and line, each distinct file read once.
-
-    Copies of a file (same path and modified time) yield identical rows; they are removed
-    on the small item rows rather than on the whole text.
-    """
-    return item_lines(dumps, rules).dropDuplicates(LINE_KEY)
+    """``item_lines`` keyed by file, page and line, each distinct file read once."""
+    return item_lines(dumps, rules)
 
 
 def extract_invoice_lines(dumps: DataFrame) -> DataFrame:
@@ -127,9 +123,9 @@ def extract_invoice_summaries(dumps: DataFrame) -> DataFrame:
     Every field needs its label (matched in any case) and keeps its first match on the
     page; amounts are read whole, spaced thousands included (``2 030,000`` is 2030.000).
     """
-    pages = dump_pages(dumps)
+    pages = distinct_pages(dumps)
     s = first_match_fields(page_lines(F.col("body")), SUMMARY_RULES)
     out = pages.select(*PAGE_KEY, s.alias("s")).select(*PAGE_KEY, "s.*")
     for c in ("montant", "tva", "net_a_payer"):
         out = out.withColumn(c, _money(F.col(c)))
-    return out.dropDuplicates(PAGE_KEY)
+    return out

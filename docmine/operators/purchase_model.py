@@ -13,7 +13,7 @@ matching row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docmine.functions.dates import iso_date
@@ -139,7 +139,6 @@ def _page_starts(rows: DataFrame) -> DataFrame:
     file and over pages within a block, so no window holds more than a file's block count
     or one block of pages, however much of the input a single file carries.
     """
-    from pyspark.sql import Window
 
     file_key = ["path", "modified"]
     pages = (rows.groupBy(*file_key, "page_index").agg(F.max("line_no").cast("bigint").alias("span"))
@@ -156,21 +155,23 @@ def _page_starts(rows: DataFrame) -> DataFrame:
             .select(*file_key, "page_index", (F.col("block_start") + F.col("in_block")).alias("page_start")))
 
 
+FILE_BINS = 4096
+
+
 def derive_purchase_facts(lines: DataFrame) -> DataFrame:
     """Purchase fact rows with a stable BIGINT id, one per extracted line with an invoice.
 
-    Files are ranked by ``(path, modified)`` with a distributed sort and ``zipWithIndex``
-    over the distinct files; a line's ordinal within its file comes from ``_page_starts``.
+    Files fall into bins by hash and are numbered within them, so no task orders all
+    files; a line's ordinal within its file comes from ``_page_starts``.
     Lines meet the per-page table in one join on the page key, so a file holding a large
     share of the lines is spread over its pages. The same input always yields the same
     ids, and repeated item lines stay separate rows.
     """
-    spark = lines.sparkSession
     rows = lines.where(F.col("num_facture").isNotNull())
-    files = rows.select("path", "modified").distinct().orderBy("path", "modified")
-    ranked = spark.createDataFrame(
-        files.rdd.zipWithIndex().map(lambda p: (p[0][0], p[0][1], p[1])),
-        "path string, modified timestamp_ntz, file_rank bigint")
+    bin_of_file = F.pmod(F.xxhash64("path", "modified"), F.lit(FILE_BINS))
+    in_bin = Window.partitionBy("bin").orderBy("path", "modified")
+    ranked = (rows.select("path", "modified").distinct().withColumn("bin", bin_of_file)
+              .select("path", "modified", ((F.row_number().over(in_bin) - 1) * FILE_BINS + F.col("bin")).alias("file_rank")))
     pages = (_page_starts(rows).join(ranked, ["path", "modified"])
              .select("path", "modified", "page_index",
                      (F.col("file_rank") * F.lit(_FILE_STRIDE) + F.col("page_start")).alias("page_base")))

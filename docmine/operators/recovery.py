@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from docmine.functions.numbers import MONEY, total
 from docmine.functions.text import strip
-from docmine.operators.dumps import PAGE_KEY, dump_files, dump_pages, page_lines
+from docmine.operators.dumps import PAGE_KEY, distinct_pages, page_lines
 from docmine.operators.invoice_lines import carried_fields
 from docmine.operators.rules import ITEM_PATTERN, SUPPLIER_RULES
 
@@ -127,12 +127,22 @@ def recover_candidates(df: DataFrame, line: str = "line") -> DataFrame:
                         amount.alias("montant"), tva.alias("tva"))
 
     strict, bar, one, fit = F.col("_strict"), F.col("_bar"), F.col("_one"), F.col("_fit")
+    # "... 35 2 5,174 7%" prints a quantity and an amount: the strict pattern takes the end of the
+    # description for the quantity, and the quantity for a price without decimals
+    product = strict["g3"].try_cast("decimal(18,3)") * strict["g4"].try_cast("decimal(18,3)")
+    one_price = F.coalesce(strict["g4"].rlike(r"^\d+$") & (
+        F.abs(product - F.translate(strict["g5"], ",", ".").try_cast(MONEY)) > 0.01), F.lit(False))
     chosen_space = F.coalesce(*[F.when(fit["rank"] == i, F.col(n)) for i, n in enumerate(readings)])
     s4 = s3.select(
         *base,
-        F.when(strict.isNotNull(), item(strict, F.translate(strict["g4"], ",", ".").try_cast(MONEY),
+        F.when(strict.isNotNull() & ~one_price, item(strict, F.translate(strict["g4"], ",", ".").try_cast(MONEY),
                                         F.translate(strict["g5"], ",", ".").try_cast(MONEY), strict["g6"]))
          .alias("_strict_item"),
+        F.when(one_price, F.struct(
+            strict["g1"].alias("ref"), F.concat_ws(" ", strict["g2"], strict["g3"]).alias("designation"),
+            strict["g4"].try_cast("int").alias("qte"), F.lit(None).cast(MONEY).alias("prix_unit"),
+            F.translate(strict["g5"], ",", ".").try_cast(MONEY).alias("montant"), strict["g6"].alias("tva")))
+         .alias("_short_item"),
         F.when(bar.isNotNull() & bar["g3"].rlike(r"^\d+$") & _money(bar["g5"]).isNotNull(),
                item(bar, _money(bar["g4"]), _money(bar["g5"]), bar["g6"])).alias("_bar_item"),
         F.when(fit.isNotNull(), item(chosen_space, fit["prix_unit"], fit["montant"], chosen_space["g6"])).alias("_space_item"),
@@ -140,15 +150,15 @@ def recover_candidates(df: DataFrame, line: str = "line") -> DataFrame:
                item(one, F.lit(None).cast(MONEY), _money(F.translate(one["g4"], "O", "0")), one["g5"])).alias("_one_item"))
     s5 = s4.select(*base,
                    F.when(F.col("_strict_item").isNotNull(), F.lit("strict"))
-                   .when(F.coalesce("_bar_item", "_space_item", "_one_item").isNotNull(), F.lit("recovered"))
+                   .when(F.coalesce("_short_item", "_bar_item", "_space_item", "_one_item").isNotNull(), F.lit("recovered"))
                    .otherwise(F.lit("rejected")).alias("status"),
-                   F.coalesce("_strict_item", "_bar_item", "_space_item", "_one_item").alias("_item"))
+                   F.coalesce("_strict_item", "_short_item", "_bar_item", "_space_item", "_one_item").alias("_item"))
     return s5.select(*base, "status", *[F.col(f"_item.{f}").alias(f) for f in ITEM_FIELDS])
 
 
 def recover_item_lines(dumps: DataFrame) -> DataFrame:
     """Every candidate item line of every page with its status, header fields and values."""
-    pages = dump_pages(dump_files(dumps))
+    pages = distinct_pages(dumps)
     lines = carried_fields(page_lines(F.col("body")), SUPPLIER_RULES)
     cands = F.filter(lines, lambda s: s["line"].rlike(CANDIDATE))
     rows = pages.select(*PAGE_KEY, F.explode(cands).alias("r"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from docmine.operators import cv
 from docmine.operators import documents as docs
 from docmine.session import fresh_path, work_path
-from docmine.sinks.files import write_run, write_single_csv, write_single_text
+from docmine.sinks.files import write_run, write_single_csv, write_joined_text
 from docmine.sources.tables import read_table
 
 INVOICE_PREFIX = "facture/"
@@ -71,18 +71,14 @@ def ocr_documents_to_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ocr_invoice_folder_to_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page of every readable invoice document as a bannered block, also written,
     ordered by path and page, as one UTF-8 text dump in a new folder of this run under
-    ``<shared folder>/docmine/exports``.
-
-    Blocks are written one per line without their first newline, so the file reads as
-    the blocks joined together (plus one final newline).
+    ``<shared folder>/docmine/exports``. The file is exactly the blocks joined together.
     """
     pages = docs.extract_pages(docs.pdf_documents(_files(spark, tables_dir), INVOICE_PREFIX))
     blocks = docs.banner_blocks(pages)
     path = fresh_path(spark, "dump_blocks")
     blocks.write.parquet(path)
     rows = spark.read.parquet(path)
-    write_single_text(rows.withColumn("line", F.expr("substring(block, 2)")), "line",
-                      f"{fresh_path(spark, 'exports')}/{DUMP_FILE}", sort_by=["path", "page_no"])
+    write_joined_text(rows, "block", f"{fresh_path(spark, 'exports')}/{DUMP_FILE}", sort_by=["path", "page_no"])
     return rows
 
 

@@ -1,7 +1,7 @@
 """Writers: CSV folders, single named CSV or text files, per-run outputs and databases."""
 
-from docmine.sinks.files import (write_csv, write_run, write_single_csv, write_single_text)
+from docmine.sinks.files import (write_csv, write_run, write_single_csv, write_joined_text)
 from docmine.sinks.database import CatalogDatabase, JdbcDatabase, database_for
 
 __all__ = ["CatalogDatabase", "JdbcDatabase", "database_for", "write_csv", "write_run",
-           "write_single_csv", "write_single_text"]
+           "write_single_csv", "write_joined_text"]

@@ -2,8 +2,8 @@
 
 The purchase flow loads extracted lines into a staging table, keeps the three purchase
 tables in a database and exports them again. ``CatalogDatabase`` keeps tables in the
-session's catalog (managed tables under ``spark.sql.warehouse.dir``, which a cluster puts
-on shared storage); ``JdbcDatabase`` talks to an external database through its driver jar.
+session's catalog, with their files in the shared work folder, so that tables of an earlier
+session are never in the way; ``JdbcDatabase`` talks to an external database through its driver jar.
 Both offer the same three calls.
 """
 
@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docmine.session import fresh_path
 from docmine.sources.jdbc import read_jdbc, read_jdbc_catalog
 
 
@@ -23,7 +24,16 @@ class CatalogDatabase:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`")
 
     def write(self, df: DataFrame, table: str, mode: str = "overwrite") -> None:
-        df.write.mode(mode).format("parquet").saveAsTable(f"`{self.name}`.`{table}`")
+        """Write a new folder for each load; appending adds to the folder of the table."""
+        writer = df.write.mode(mode).format("parquet")
+        if mode == "overwrite" or not self.spark.catalog.tableExists(f"`{self.name}`.`{table}`"):
+            writer = writer.option("path", fresh_path(self.spark, "tables", self.name, table))
+        writer.saveAsTable(f"`{self.name}`.`{table}`")
+
+    def register(self, table: str, path: str) -> None:
+        """Make the Parquet files under ``path`` a table, as they are."""
+        self.spark.sql(f"DROP TABLE IF EXISTS `{self.name}`.`{table}`")
+        self.spark.catalog.createTable(f"`{self.name}`.`{table}`", path=path, source="parquet")
 
     def read(self, table: str) -> DataFrame:
         return self.spark.table(f"`{self.name}`.`{table}`")

@@ -23,14 +23,18 @@ def scan_text(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def scan_csv(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
-    """Header CSV with every column read as text; doubled quotes inside quoted fields."""
-    return spark.read.csv(path, header=True, sep=sep, quote='"', escape='"', inferSchema=False)
+def scan_csv(spark: SparkSession, path: str, sep: str = ",", multi_line: bool = True) -> DataFrame:
+    """Header CSV with every column read as text; doubled quotes inside quoted fields.
+
+    Quoted fields may hold line breaks, so each file is read by one task. Without such fields,
+    ``multi_line=False`` lets many tasks share a large file.
+    """
+    return spark.read.csv(path, header=True, sep=sep, quote='"', escape='"', inferSchema=False, multiLine=multi_line)
 
 
 def scan_csv_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """Header CSV with inferred types (note: ``007`` becomes 7); one extra pass over the data."""
-    return spark.read.csv(path, header=True, sep=sep, quote='"', escape='"', inferSchema=True)
+    return spark.read.csv(path, header=True, sep=sep, quote='"', escape='"', inferSchema=True, multiLine=True)
 
 
 def scan_documents(spark: SparkSession, root: str, glob: str = PDF_GLOB) -> DataFrame:
