@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 ROLES = ("system", "user", "assistant")
 START = 3
-MERGE, RELABEL, INSERT, NAME = 1.0, 2.0, 3.0, 0.5
+# Costs; NAME is for unknown roles, SYSTEM is added if a turn becomes a system turn.
+MERGE, RELABEL, INSERT, NAME, SYSTEM = 1.0, 2.0, 3.0, 0.5, 0.5
 PIECE = 1024  # turn numbers
 # State after a turn, by state and role: the empty turn needed in between, or none.
 LEGAL = {(START, 0): None, (START, 1): None, (START, 2): 1, (0, 1): None, (0, 2): 1,
@@ -34,7 +35,7 @@ def _moves(role: str | None) -> list[tuple[int, int, float, bool, int | None]]:
     own = (role or "").strip().lower()
     out = []
     for to, name in enumerate(ROLES):
-        price = 0.0 if own == name else RELABEL if own in ROLES else NAME
+        price = 0.0 if own == name else (RELABEL if own in ROLES else NAME) + SYSTEM * (name == "system")
         out.append((to, to, price + MERGE, True, None))
         out += [(at, to, price + (INSERT if gap is not None else 0), False, gap)
                 for (at, q), gap in LEGAL.items() if q == to]

@@ -37,10 +37,10 @@ class RandomnessModel:
     after each other, random over ordinary. A run is random when its mean ratio reaches ``margin``."""
 
     ratios: tuple[float, ...]
-    margin: float = 0.5
+    margin: float = 1.0
 
 
-def train(samples: DataFrame, margin: float = 0.5) -> RandomnessModel:
+def train(samples: DataFrame, margin: float = 1.0) -> RandomnessModel:
     """Fit both Markov models on labelled rows of ``value string, is_random boolean``.
 
     Only pairs of ``ALPHABET`` count; null values and labels are left out. Without any sample
@@ -67,6 +67,10 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
+def _no_spans() -> Column:
+    return F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>")
+
+
 def _spans(text: Column, pattern: str, kind: str, keep: Callable[[Column], Column]) -> Column:
     """Leftmost matches of ``pattern`` that pass ``keep``, as ``start, rank, end, kind``."""
     length = lambda parts, n: F.aggregate(F.slice(parts, 1, n), F.lit(0), lambda total, part: total + F.length(part))
@@ -82,11 +86,7 @@ def _spans(text: Column, pattern: str, kind: str, keep: Callable[[Column], Colum
 
     matches = F.struct(F.split(text, pattern, -1).alias("gaps"),
                        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"))
-    return _let(matches, lambda m: F.when(F.size(m["found"]) > 0, place(m)).otherwise(NONE))
-
-
-NONE_TYPE = "array<struct<start:int,rank:int,end:int,kind:string>>"
-NONE = F.array().cast(NONE_TYPE)
+    return _let(matches, lambda m: F.when(F.size(m["found"]) > 0, place(m)).otherwise(_no_spans()))
 
 
 def find_secrets(text: Column, model: RandomnessModel) -> Column:
@@ -101,7 +101,7 @@ def find_secrets(text: Column, model: RandomnessModel) -> Column:
     assign = F.when(named, _spans(text, ASSIGN, "assign", lambda m: F.length(F.regexp_extract(m, ASSIGN, 1)) >= 8))
     access = F.when(F.contains(text, F.lit("AKIA")), _spans(text, ACCESS, "access", lambda m: F.length(m) >= 16))
     hexes = F.when(F.rlike(text, F.lit(HEX)), _spans(text, HEX, "hex", lambda m: F.lit(True)))
-    base = F.concat(*[F.coalesce(x, NONE) for x in (assign, access, hexes)])
+    base = F.concat(*[F.coalesce(x, _no_spans()) for x in (assign, access, hexes)])
 
     ratios = F.split(F.lit(",".join(f"{x:.4f}" for x in model.ratios)), ",").cast("array<double>")
 
@@ -115,10 +115,10 @@ def find_secrets(text: Column, model: RandomnessModel) -> Column:
         return F.when(mixed, score >= model.margin).otherwise(False)
 
     runs = F.when(F.rlike(text, F.lit(CANDIDATE)), _spans(text, CANDIDATE, "random", random))
-    both = _let(F.struct(base.alias("base"), F.coalesce(runs, NONE).alias("runs")), lambda s: F.concat(
+    both = _let(F.struct(base.alias("base"), F.coalesce(runs, _no_spans()).alias("runs")), lambda s: F.concat(
         s["base"], F.filter(s["runs"], lambda r: ~F.exists(
             s["base"], lambda b: (b["start"] < r["end"]) & (r["start"] < b["end"])))))
-    return F.coalesce(F.array_sort(both), NONE)
+    return F.coalesce(F.array_sort(both), _no_spans())
 
 
 def listed(spans: Column) -> Column:
