@@ -61,6 +61,12 @@ def distinct_pages(dumps: DataFrame) -> DataFrame:
     return dump_pages(dumps).dropDuplicates(PAGE_KEY)
 
 
+def latest_versions(dumps: DataFrame) -> DataFrame:
+    """The dumps without those that a later delivery under the same path replaced."""
+    newest = dumps.groupBy("path").agg(F.max("modified").alias("modified"))
+    return dumps.join(newest, FILE_KEY, "left_semi")
+
+
 def split_dump_pages(dumps: DataFrame) -> DataFrame:
     """One row per page of every distinct dump file, blank pages included.
 

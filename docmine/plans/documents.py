@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from docmine.operators import cv
 from docmine.operators import documents as docs
+from docmine.operators.search import search_documents
 from docmine.session import fresh_path, work_path
 from docmine.sinks.files import write_run, write_single_csv, write_joined_text
 from docmine.sources.tables import read_table
@@ -56,6 +57,11 @@ def duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return docs.duplicate_documents(_files(spark, tables_dir))
 
 
+def search_scanned_documents(spark: SparkSession, tables_dir: str, query: str = "cable reseau") -> DataFrame:
+    """Recognised documents that hold a word of ``query``, best match first, with a preview."""
+    return search_documents(assemble_documents(spark, tables_dir), query)
+
+
 def ocr_documents_to_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One ``(filename, extracted_text)`` row per readable invoice document, each once,
     also published as one CSV file with a header and doubled quotes, in a new folder of
