@@ -110,7 +110,9 @@ def format_chats(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "t
     rows = turns.select(F.col(conv_col).alias("conv_id"), F.col(turn_col).cast("bigint").alias("turn"),
                         F.col(role_col).alias("role"), F.col(text_col).alias("text"))
     chunk = F.coalesce(F.floor(F.col("turn") / PIECE), F.lit(-(1 << 62)))
-    pieces = rows.groupBy("conv_id", chunk.alias("chunk")).agg(
+    # null ids have a key too, so the join below finds the pieces where this grouping left them
+    key = F.coalesce(F.concat(F.lit("c"), F.col("conv_id").cast("string")), F.lit(""))
+    pieces = rows.groupBy(key.alias("key"), chunk.alias("chunk")).agg(
         F.array_sort(F.collect_set(F.struct(F.coalesce("turn", F.lit(0)).alias("turn"), F.coalesce(
             "role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")))).alias("turns"))
 
@@ -130,12 +132,12 @@ def format_chats(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "t
             yield pd.DataFrame([render([(t["role"], t["text"]) for t in own], *rest) for own, *rest in zip(*batch)],
                                columns=["rendered", "cost", "n_merged", "n_relabelled", "n_inserted"])
 
-    states = (pieces.select("conv_id", "chunk", costs(F.col("turns.role")).alias("costs")).groupBy("conv_id")
+    states = (pieces.select("key", "chunk", costs(F.col("turns.role")).alias("costs")).groupBy("key")
               .agg(F.array_sort(F.collect_list(F.struct("chunk", "costs"))).alias("all"))
-              .select("conv_id", F.posexplode(cuts("all")).alias("piece", "cut"), F.size("all").alias("n"))
-              .select(F.col("conv_id").alias("conv"), "piece", "cut.*", (F.col("piece") == F.col("n") - 1).alias("last")))
-    same = pieces["conv_id"].eqNullSafe(states["conv"]) & (pieces["chunk"] == states["chunk"])
-    return (pieces.join(states, same)
-            .select("conv_id", "piece", F.size("turns").alias("n_turns"),
+              .select("key", F.posexplode(cuts("all")).alias("piece", "cut"), F.size("all").alias("n"))
+              .select("key", "piece", "cut.*", (F.col("piece") == F.col("n") - 1).alias("last")))
+    conv_id = F.when(F.col("key") != "", F.expr("substring(key, 2)").cast(rows.schema["conv_id"].dataType))
+    return (pieces.join(states, ["key", "chunk"])
+            .select(conv_id.alias("conv_id"), "piece", F.size("turns").alias("n_turns"),
                     rendered("turns", "enter", "leave", "last").alias("r"))
             .select("conv_id", "piece", "n_turns", "r.*"))
