@@ -41,9 +41,13 @@ def page_array(text: Column) -> Column:
     return F.zip_with(banners, bodies, lambda b, p: F.struct(b.alias("banner"), p.alias("body")))
 
 
-def dump_pages(files: DataFrame) -> DataFrame:
-    """``(path, modified, page_index, banner, body)``: one row per page, body as cut."""
-    exploded = files.select(*FILE_KEY, F.posexplode(page_array(F.col("text"))).alias("pos", "page"))
+def dump_pages(files: DataFrame, keep_files: bool = False) -> DataFrame:
+    """``(path, modified, page_index, banner, body)``: one row per page, body as cut.
+
+    With ``keep_files``, a file without pages has one row of nulls behind its key.
+    """
+    explode = F.posexplode_outer if keep_files else F.posexplode
+    exploded = files.select(*FILE_KEY, explode(page_array(F.col("text"))).alias("pos", "page"))
     return exploded.select(
         *FILE_KEY,
         (F.col("pos") + 1).cast("int").alias("page_index"),

@@ -73,20 +73,28 @@ def _item_columns(line: Column) -> list[Column]:
     ]
 
 
-def item_lines(dumps: DataFrame, rules: list[FieldRule]) -> DataFrame:
-    """Item lines with the header fields of ``rules``, one per item line of every row.
+def page_item_lines(pages: DataFrame, keys: list[str], rules: list[FieldRule], keep_pages: bool = False) -> DataFrame:
+    """Item lines of ``pages`` (``keys`` and ``body``), each page read on its own.
 
-    A stream is row-local (no state) and expects each file once; a batch drops copies of files.
+    With ``keep_pages``, a page without item lines has one row whose ``line_no`` is null.
     """
-    pages = dump_pages(dumps) if dumps.isStreaming else distinct_pages(dumps)
     lines = carried_fields(page_lines(F.col("body")), rules)
     items = F.filter(lines, lambda s: s["line"].rlike(ITEM_PATTERN))
-    rows = pages.select(*PAGE_KEY, F.explode(items).alias("r"))
-    return rows.select(*PAGE_KEY, F.col("r.line_no").alias("line_no"),
+    rows = pages.select(*keys, (F.explode_outer if keep_pages else F.explode)(items).alias("r"))
+    return rows.select(*keys, F.col("r.line_no").alias("line_no"),
                        *[F.col(f"r.{r.name}").alias(r.name) for r in rules],
                        *_item_columns(F.col("r.line")))
 
 
+def item_lines(dumps: DataFrame, rules: list[FieldRule]) -> DataFrame:
+    """Item lines with the header fields of ``rules``, one per item line of every row.
+
+    A stream is row-local (no state) and expects each file once; a batch drops copies of files.
+    """
+    pages = dump_pages(dumps) if dumps.isStreaming else distinct_pages(dumps)
+    return page_item_lines(pages, PAGE_KEY, rules)
+
+
 def extract_item_lines(dumps: DataFrame, rules: list[FieldRule]) -> DataFrame:
     """``item_lines`` keyed by file, page and line, each distinct file read once."""
     return item_lines(dumps, rules)

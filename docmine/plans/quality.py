@@ -2,16 +2,36 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from docmine.operators import graph, quality
+from docmine.operators.profile import profile_columns
+from docmine.session import fresh_path
+from docmine.sinks.files import write_csv
+from docmine.sources.files import scan_csv
 from docmine.sources.tables import read_table
 
+CSV_TABLES = ("student_records", "purchase_lines", "invoice_headers", "supplier_contacts")
+
 
 def _t(spark, d, name):
     return read_table(spark, d, name)
 
 
+def profile_csv_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Type, missing and distinct values of each column of the CSV tables, read from CSV files
+    that are written to a new folder first."""
+    folder, profiles = fresh_path(spark, "profiled"), []
+    for table in CSV_TABLES:
+        write_csv(_t(spark, tables_dir, table), f"{folder}/{table}")
+        found = profile_columns(scan_csv(spark, f"{folder}/{table}"))
+        profiles.append(found.select(F.lit(table).alias("table_name"), "*"))
+    return reduce(DataFrame.union, profiles)
+
+
 def orphan_purchase_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Purchase lines whose invoice number has no header."""
     return quality.orphan_purchase_lines(_t(spark, tables_dir, "purchase_lines"),

@@ -54,3 +54,12 @@ def scan_documents(spark: SparkSession, root: str, glob: str = PDF_GLOB) -> Data
         "length",
         "content",
     )
+
+
+def scan_dump_pages(spark: SparkSession, path: str) -> DataFrame:
+    """``banner, body`` of each page of a text dump, however large: the file is parted at its
+    banners, so many tasks share it. Line ends must be plain newlines."""
+    parts = spark.read.text(path, lineSep="\n\n===== ").where("value != ''")
+    cut = F.instr("value", "\n")
+    return parts.select(F.concat(F.lit("===== "), F.substring_index("value", "\n", 1)).alias("banner"),
+                        F.when(cut > 0, F.substr("value", cut + 1)).otherwise("").alias("body"))
