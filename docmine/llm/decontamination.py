@@ -7,8 +7,9 @@ loses no pair within the radius. Each pair it yields is then compared exactly: s
 five words, counting repeats.
 
 A window can only reach the similarity if enough of its shingles occur in items of its
-length, so only such windows are fingerprinted. Words are compared in lower case without
-punctuation. Items of fewer than five words can't be told from common phrases and are left out.
+length, so only such windows are fingerprinted. A window that would run past the end of the text
+is moved back to end there, and a text shorter than the item is a window as a whole. Words are compared
+in lower case without punctuation. Items of fewer than five words can't be told from common phrases and are left out.
 
 Everything is a Spark expression. Equal texts and equal windows are handled once.
 """
@@ -82,16 +83,19 @@ def leaked_texts(docs: DataFrame, items: DataFrame, text_col: str = "text", item
     texts = docs.select(text_key(F.col(text_col)).alias("text_key"), F.col(text_col).alias("text")).where("text != ''")
     places = (texts.select("text_key", _word_hashes(F.col("text")).alias("h")).where(F.size("h") >= WORDS)
               .select("text_key", "h", F.explode(F.sequence(F.lit(1), F.size("h") - WORDS + 1)).alias("at"))
-              .select("text_key", "at", _shingle_at(F.col("h"), F.col("at")).alias("shingle")))
-    # windows of one length share at least this many shingles if they are similar enough
-    least = F.ceil((F.col("n") - WORDS + 1) * F.lit(2 * similarity / (1 + similarity)) - 1e-9).cast("int")
+              .select("text_key", "at", F.size("h").alias("size"), _shingle_at(F.col("h"), F.col("at")).alias("shingle")))
+    # a window and an item share at least this many shingles if they are similar enough
+    both = F.col("n") + F.least("n", "size") - 2 * (WORDS - 1)
+    least = F.ceil(both * F.lit(similarity / (1 + similarity)) - 1e-9).cast("int")
+    last = F.greatest(F.col("size") - F.col("n") + 1, F.lit(1))
     starts = (places.join(known, "shingle").groupBy("text_key", "n")
-              .agg(F.array_sort(F.collect_set("at")).alias("at"))
-              .select("text_key", "n", F.explode(F.filter(
-                  "at", lambda p, i: F.get(F.col("at"), i + least - 1) <= p + F.col("n") - WORDS)).alias("start"))
+              .agg(F.array_sort(F.collect_set("at")).alias("at"), F.max("size").alias("size"))
+              .select("text_key", "n", F.explode(F.array_distinct(F.transform(F.filter(
+                  "at", lambda p, i: F.get(F.col("at"), i + least - 1) <= p + F.col("n") - WORDS),
+                  lambda p: F.least(p, last)))).alias("start"))
               .groupBy("text_key").agg(F.collect_list(F.struct("n", "start")).alias("windows")))
     windows = (texts.join(starts, "text_key").select("text_key", _word_hashes(F.col("text")).alias("h"), "windows")
-               .select("text_key", "h", F.explode("windows").alias("w")).where("w.start + w.n - 1 <= size(h)")
+               .select("text_key", "h", F.explode("windows").alias("w"))
                .select("text_key", F.col("w.start").alias("start"), F.slice("h", F.col("w.start"), F.col("w.n")).alias("h"))
                .distinct().checkpoint())
 
