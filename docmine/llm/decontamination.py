@@ -2,7 +2,7 @@
 
 Documents are cut into windows as long as an item. Windows and items get a 64-bit SimHash of
 their words; two fingerprints within ``RADIUS`` bits agree in one of four 16-bit blocks up to
-two bits, and meet there since either side is looked up with each bit flipped. So the index
+four bits, and meet there since either side is looked up with up to two bits flipped. So the index
 loses no pair within the radius. Each pair it yields is then compared exactly: shared over all shingles of
 five words, counting repeats.
 
@@ -25,7 +25,7 @@ from docmine.session import ensure_checkpoint_dir
 
 WORDS = 5
 SIMILARITY = 0.8
-RADIUS = 11
+RADIUS = 19
 BLOCKS, BLOCK_BITS = 4, 16
 BROADCAST_ROWS = 1_000_000  # of 12 bytes each
 
@@ -55,8 +55,9 @@ def simhash(hashes: Column) -> Column:
 
 
 def _lookups(fingerprint: Column) -> Column:
-    """The keys of a fingerprint: each block as it is and with each of its bits flipped."""
-    flips = F.array(F.lit(0), *[F.lit(1 << k) for k in range(BLOCK_BITS)])
+    """The keys of a fingerprint: each block as it is and with one or two of its bits flipped."""
+    flips = F.array(*[F.lit(x) for x in sorted({1 << a ^ 1 << b for a in range(BLOCK_BITS) for b in range(BLOCK_BITS)}
+                                               | {1 << a for a in range(BLOCK_BITS)})])
 
     def keys(block: int) -> Column:
         bits = F.shiftrightunsigned(fingerprint, block * BLOCK_BITS).bitwiseAND((1 << BLOCK_BITS) - 1).cast("int")
@@ -100,14 +101,15 @@ def leaked_texts(docs: DataFrame, items: DataFrame, text_col: str = "text", item
                .distinct().checkpoint())
 
     marked = lambda df: df.withColumn("print", simhash(F.col("h"))).withColumn("shingles", _shingles(F.col("h")))
-    left = marked(windows.select("h").distinct()).select("*", _lookups(F.col("print")).alias("key"))
-    right = marked(own).select("item_id", F.col("print").alias("item_print"), F.col("shingles").alias("item_shingles"),
-                               _lookups(F.col("print")).alias("key"))
+    left = marked(windows.select("h").distinct()).checkpoint()
+    right = marked(own).select("item_id", F.col("print").alias("item_print"), F.col("shingles").alias("item_shingles")).checkpoint()
+    keyed = lambda df, name: df.select(name).distinct().select(name, _lookups(F.col(name)).alias("key"))
     near = F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS
+    prints = keyed(left, "print").join(keyed(right, "item_print"), "key").where(near).select("print", "item_print").distinct()
     shared = F.size(F.array_intersect("shingles", "item_shingles"))
     same = shared / (F.size("shingles") + F.size("item_shingles") - shared)
-    pairs = (left.join(right, "key").where(near).dropDuplicates(["h", "item_id"])
-             .withColumn("similarity", same).where(F.col("similarity") >= similarity).select("h", "item_id", "similarity"))
+    pairs = (left.join(prints, "print").join(right, "item_print").withColumn("similarity", same)
+             .where(F.col("similarity") >= similarity).select("h", "item_id", "similarity"))
     return (windows.join(pairs, "h").groupBy("text_key", "item_id")
             .agg(F.max("similarity").alias("similarity"), (F.min("start") - 1).alias("first_word"),
                  F.count(F.lit(1)).alias("n_found")))
