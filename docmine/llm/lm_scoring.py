@@ -30,7 +30,6 @@ OFFSETS = (-2, -1, 1, 2)
 HIDDEN = 16
 BATCH = 2048
 ONES = np.ones(CLASSES, np.float32)
-TRAIN_SHARE = 0.15  # of the words of every document are predicted in training
 
 
 def buckets_of(text: str | None) -> np.ndarray:
@@ -86,11 +85,12 @@ class Network:
 
     def gradient(self, context: np.ndarray, target: np.ndarray) -> np.ndarray:
         hidden = self.hidden(context)
-        logits = hidden @ self.out + self.prior
-        p = np.exp(logits - logits.max(axis=1, keepdims=True))
-        p /= p.sum(axis=1, keepdims=True)
-        p[np.arange(len(p)), target] -= 1
-        p /= len(p)
+        p = hidden @ self.out
+        p += self.prior
+        np.clip(p, -80, 80, out=p)
+        np.exp(p, out=p)
+        p /= (p @ ONES * np.float32(len(p)))[:, None]
+        p[np.arange(len(p)), target] -= np.float32(1 / len(p))
         inner = (p @ self.out.T) * (1 - hidden * hidden)
         around = np.zeros(self.SHAPES[0], np.float32)
         for k in range(len(OFFSETS)):
@@ -156,9 +156,8 @@ def train(texts: DataFrame, rounds: int = 1) -> tuple[Vocabulary, Network]:
             for batch in batches:
                 for text in batch["text"]:
                     target = classes[buckets_of(text)]
-                    chosen = np.flatnonzero(np.random.default_rng(len(target)).random(len(target)) < TRAIN_SHARE)
-                    waiting.append((windows(target)[:, chosen], target[chosen]))
-                    size += len(chosen)
+                    waiting.append((windows(target), target))
+                    size += len(target)
                     if size >= 16 * BATCH:
                         take()
                         waiting, size = [], 0
