@@ -5,25 +5,27 @@ conditional probabilities, summed over a document, are its score. Words fall int
 frequent words have their own, rarer ones share classes by hash. The network gives the class,
 and the word's share of its class, counted over the whole corpus, gives the word.
 
+Words are 64-bit hashes, and their counts are a Spark table that grows with the corpus. The counts of up
+to ``HEAD`` frequent words go to every task; the few places that hold another word are joined to the table.
+
 Counting and training read all documents on the executors. Each task trains a copy of the
 network on its documents, in numpy, and the copies are averaged by the number of words they saw.
-Only tables of fixed size reach the driver: word counts by hash, and the weights.
+Only tables of fixed size reach the driver: the counts of frequent words, and the weights.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docmine.session import ensure_checkpoint_dir
 
-BUCKETS = 1 << 18
+HEAD = 1 << 17
 CLASSES, OWN_CLASS = 128, 96  # the last class stands for text edges
 EDGE = CLASSES - 1
 OFFSETS = (-2, -1, 1, 2)
@@ -32,26 +34,49 @@ BATCH = 2048
 ONES = np.ones(CLASSES, np.float32)
 
 
-def buckets_of(text: str | None) -> np.ndarray:
-    words = (text or "").lower().encode("utf-8", "surrogatepass").split()
-    return np.fromiter(map(crc32, words), np.uint32, len(words)) & np.uint32(BUCKETS - 1)
+def word_hashes(text: Column) -> Column:
+    """The words of a text in lower case, parted by ASCII white space."""
+    words = F.split(F.lower(F.coalesce(text, F.lit(""))), r"[\x20\x09-\x0D]+")
+    return F.transform(F.filter(words, lambda w: w != ""), lambda w: F.xxhash64(w))
 
 
 @dataclass
 class Vocabulary:
-    """By bucket: the class of a word, and the logarithm of its share of that class."""
+    """Frequent words in the order of their hashes, with class and logarithm of the count; the logarithm of
+    the words in each class."""
 
+    words: np.ndarray
     classes: np.ndarray
-    log_share: np.ndarray
+    log_count: np.ndarray
+    log_total: np.ndarray
 
     @classmethod
-    def of(cls, counts: np.ndarray) -> Vocabulary:
-        classes = (OWN_CLASS + np.arange(BUCKETS) % (EDGE - OWN_CLASS)).astype(np.uint8)
-        frequent = np.argsort(-counts, kind="stable")[:OWN_CLASS]
-        classes[frequent] = np.arange(OWN_CLASS)
-        smooth = counts + 0.1
-        total = np.bincount(classes, smooth, CLASSES)
-        return cls(classes, np.log(smooth / total[classes]).astype(np.float32))
+    def of(cls, counts: DataFrame) -> Vocabulary:
+        """From all rows of ``word, n``."""
+        shared = EDGE - OWN_CLASS
+        level = F.floor(F.log2("n") * 8)
+        sizes = sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True)
+        fits = [r["level"] for r, n in zip(sizes, np.cumsum([r["count"] for r in sizes])) if n <= HEAD]
+        head = counts.where(level >= (fits[-1] if fits else 1 << 30)).toPandas().sort_values("word")
+        words, n = head["word"].to_numpy(np.int64), head["n"].to_numpy(np.float64)
+        classes = (OWN_CLASS + words % shared).astype(np.uint8)
+        total = np.zeros(CLASSES)
+        for row in counts.groupBy(F.pmod("word", F.lit(shared)).alias("at")).agg(F.sum("n").alias("n")).collect():
+            total[OWN_CLASS + row["at"]] = row["n"]
+        frequent = np.argsort(-n, kind="stable")[:OWN_CLASS]
+        np.subtract.at(total, classes[frequent], n[frequent])
+        classes[frequent] = np.arange(len(frequent))
+        total[:len(frequent)] = n[frequent]
+        return cls(words, classes, np.log(n), np.log(np.maximum(total, 1)))
+
+    def find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Of each word: its class, its place among the frequent words, and whether it is one."""
+        classes = (OWN_CLASS + words % (EDGE - OWN_CLASS)).astype(np.uint8)
+        if not len(self.words):
+            return classes, np.zeros(len(words), np.int64), np.zeros(len(words), bool)
+        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+        known = self.words[at] == words
+        return np.where(known, self.classes[at], classes), at, known
 
 
 class Network:
@@ -125,26 +150,14 @@ def windows(classes: np.ndarray) -> np.ndarray:
     return np.stack([padded[2 + k:2 + k + n] for k in OFFSETS])
 
 
-def train(texts: DataFrame, rounds: int = 1) -> tuple[Vocabulary, Network]:
-    """Fit on all rows of ``text``. An empty corpus leaves the network as it starts."""
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros(BUCKETS, np.int64)
-        for batch in batches:
-            for text in batch["text"]:
-                np.add.at(counts, buckets_of(text), 1)
-        used = np.flatnonzero(counts)
-        yield pd.DataFrame({"bucket": used, "n": counts[used]})
-
-    found = texts.mapInPandas(count, "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(BUCKETS)
-    counts[found["bucket"].to_numpy(np.int64)] = found["n"]
+def train(texts: DataFrame, counts: DataFrame, rounds: int = 1) -> tuple[Vocabulary, Network]:
+    """Fit on all rows of ``words``, given their counts. An empty corpus leaves the network as it starts."""
     vocabulary, net = Vocabulary.of(counts), Network()
     for _ in range(rounds):
-        shared = texts.sparkSession.sparkContext.broadcast((vocabulary.classes, net.weights))
+        shared = texts.sparkSession.sparkContext.broadcast((vocabulary, net.weights))
 
         def learn(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
-            classes, weights = shared.value
+            vocabulary, weights = shared.value
             own, waiting, size = Trainer(weights), [], 0
 
             def take() -> None:
@@ -154,8 +167,8 @@ def train(texts: DataFrame, rounds: int = 1) -> tuple[Vocabulary, Network]:
                     own.step(context[:, part], target[part])
 
             for batch in batches:
-                for text in batch["text"]:
-                    target = classes[buckets_of(text)]
+                for words in batch["words"]:
+                    target = vocabulary.find(words)[0]
                     waiting.append((windows(target), target))
                     size += len(target)
                     if size >= 16 * BATCH:
@@ -181,22 +194,28 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Repeated rows score alike; other columns are ignored.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    vocabulary, net = train(docs.select(F.col(text_col).alias("text")), rounds)
+    texts = docs.select(F.col(id_col).alias("doc_id"), word_hashes(F.col(text_col)).alias("words"))
+    counts = texts.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    vocabulary, net = train(texts.select("words"), counts, rounds)
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary, net.weights))
 
-    @F.pandas_udf("n_words bigint, log_likelihood double")
+    @F.pandas_udf("n_words bigint, score double, rare array<bigint>")
     def scores(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         vocabulary, weights = shared.value
         own = Network(weights)
         for batch in batches:
             out = []
-            for text in batch:
-                buckets = buckets_of(text)
-                target = vocabulary.classes[buckets]
-                total = own.log_probs(windows(target), target).sum(dtype=np.float64) if len(target) else 0.0
-                out.append((len(target), float(total + vocabulary.log_share[buckets].sum(dtype=np.float64))))
-            yield pd.DataFrame(out, columns=["n_words", "log_likelihood"])
-
-    mean = F.when(F.col("s.n_words") > 0, F.col("s.log_likelihood") / F.col("s.n_words")).otherwise(0.0)
-    return (docs.select(F.col(id_col).alias("doc_id"), scores(text_col).alias("s"))
-            .select("doc_id", "s.*", mean.alias("mean_log_likelihood")))
+            for words in batch:
+                target, at, known = vocabulary.find(words)
+                total = own.log_probs(windows(target), target).sum(dtype=np.float64) - vocabulary.log_total[target].sum()
+                out.append((len(words), float(total + vocabulary.log_count[at[known]].sum()), words[~known]))
+            yield pd.DataFrame(out, columns=["n_words", "score", "rare"])
+
+    scored = (texts.select("doc_id", scores("words").alias("s")).select("doc_id", "s.*")
+              .withColumn("row", F.monotonically_increasing_id()).checkpoint())
+    rare = (scored.select("row", F.explode("rare").alias("word")).join(counts, "word")
+            .groupBy("row").agg(F.sum(F.log("n")).alias("rare_score")))
+    total = F.when(F.col("n_words") > 0, F.col("score") + F.coalesce("rare_score", F.lit(0.0))).otherwise(0.0)
+    mean = F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")).otherwise(0.0)
+    return (scored.join(rare, "row", "left").select("doc_id", "n_words", total.alias("log_likelihood"))
+            .withColumn("mean_log_likelihood", mean))
