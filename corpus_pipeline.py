@@ -50,9 +50,15 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents of the mix, with ``copies``: how often each is to be read."""
-    taken = mix_sources(docs).where("copies > 0").select("doc_id", "copies").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    return docs.join(taken, "doc_id")
+    """The documents of the mix, with ``copies``: how often each is to be read.
+
+    Rows are numbered and written first, so each keeps its own copies, whether or not its id is null or repeated.
+    """
+    path = fresh_path(spark, "corpus")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    taken = mix_sources(rows, carry=("_row",)).where("copies > 0").select("_row", "copies")
+    return rows.join(taken, "_row").drop("_row")
 
 
 STAGES = [

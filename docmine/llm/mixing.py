@@ -55,18 +55,19 @@ def source_targets(sizes: DataFrame, cycle: tuple[float, ...] = (5, 2, 1), max_c
 
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-                cycle: tuple[float, ...] = (5, 2, 1), max_copies: float = 3, seed: int = 7) -> DataFrame:
+                cycle: tuple[float, ...] = (5, 2, 1), max_copies: float = 3, seed: int = 7,
+                carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per document: ``doc_id, source, size, source_size, target, copies, taken``.
 
     ``size`` counts words, ``copies`` says how often the mix takes the document, and
     ``taken`` is their product. The same rows give the same mix, whatever their partitions.
     Null texts have size 0; null sources form one source of their own; repeated rows are
-    documents of their own, which may swap their copies among themselves. Other columns of
-    ``docs`` are ignored. An empty table gives an empty mix.
+    documents of their own, which may swap their copies among themselves. Columns named in ``carry``
+    follow in the result, others of ``docs`` are ignored. An empty table gives an empty mix.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
-                       count_words(F.col(text_col)).alias("size")).checkpoint()  # the texts are read once
+                       count_words(F.col(text_col)).alias("size"), *carry).checkpoint()  # the texts are read once
     rows = (rows.withColumn("size_class", F.when(F.col("size") > 0, F.floor(F.log2("size") * 4)).otherwise(-1))
             .withColumn("bin", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(BINS))))
     cell = ["source_key", "size_class", "bin"]
@@ -91,4 +92,4 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     return (rows.join(starts, cell).withColumn("rank", rank)
             .withColumn("copies", F.least(crossed, F.floor(F.lit(max_copies))).cast("bigint"))
             .select("doc_id", "source", "size", "source_size", "target", "copies",
-                    (F.col("copies") * F.col("size")).alias("taken")))
+                    (F.col("copies") * F.col("size")).alias("taken"), *carry))
