@@ -16,7 +16,7 @@ import math
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 ROLES = ("system", "user", "assistant")
@@ -24,6 +24,7 @@ START = 3
 # Costs; NAME is for unknown roles, SYSTEM is added if a turn becomes a system turn.
 MERGE, RELABEL, INSERT, NAME, SYSTEM = 1.0, 2.0, 3.0, 0.5, 0.5
 PIECE = 1024  # turn numbers
+BINS = 256
 # State after a turn, by state and role: the empty turn needed in between, or none.
 LEGAL = {(START, 0): None, (START, 1): None, (START, 2): 1, (0, 1): None, (0, 2): 1,
          (1, 2): None, (1, 1): 2, (2, 1): None, (2, 2): 1}
@@ -98,23 +99,43 @@ def render(turns: list[tuple[str | None, str | None]], enter: int, leave: int, l
     return "".join(out) + ("<|end|>\n" if last else ""), cost[leave], merged, relabelled, inserted
 
 
+def _number_loose(turns: DataFrame) -> DataFrame:
+    """Turns without a place of their own, every repeat included, in chunks of ``PIECE`` turns.
+
+    Repeats are told apart by ``copy``. Ranks come from counts of hash bins, so no task holds all turns of a key.
+    """
+    counted = turns.groupBy("key", "turn", "role", "text").agg(F.count(F.lit(1)).alias("n"))
+    blocks = counted.withColumn("low", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n") - 1, F.lit(PIECE).cast("bigint"))))
+    copies = (blocks.withColumn("copy", F.explode(F.sequence("low", F.least(F.col("n"), F.col("low") + PIECE) - 1)))
+              .withColumn("bin", F.pmod(F.xxhash64("turn", "role", "text", "copy"), F.lit(BINS))))
+    before = Window.partitionBy("key").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
+    starts = copies.groupBy("key", "bin").count().select("key", "bin", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
+    rank = F.col("start") + F.row_number().over(Window.partitionBy("key", "bin").orderBy("turn", "role", "text", "copy")) - 1
+    return (copies.join(starts, ["key", "bin"]).withColumn("chunk", F.floor(rank / PIECE) - (1 << 62))
+            .select("key", "chunk", "turn", "role", "text", "copy"))
+
+
 def format_chats(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role",
                  text_col: str = "text") -> DataFrame:
     """One row per piece: ``conv_id, piece, n_turns, rendered, cost, n_merged, n_relabelled, n_inserted``.
 
     A conversation of up to ``PIECE`` turn numbers is one piece; the texts of further pieces,
-    joined in order, continue it. Exact repeats of a turn count once. Turns with the same number go
-    by role and text, turns without a number come first. Unknown and null roles take whichever role fits
+    joined in order, continue it. Exact repeats of a turn count once if it has a number and a conversation
+    id; without either, each counts. Turns with the same number go by role and text, turns without a number come first. Unknown and null roles take whichever role fits
     best, null texts are empty, and rows without a conversation id form one conversation.
     """
     rows = turns.select(F.col(conv_col).alias("conv_id"), F.col(turn_col).cast("bigint").alias("turn"),
                         F.col(role_col).alias("role"), F.col(text_col).alias("text"))
-    chunk = F.coalesce(F.floor(F.col("turn") / PIECE), F.lit(-(1 << 62)))
     # null ids have a key too, so the join below finds the pieces where this grouping left them
     key = F.coalesce(F.concat(F.lit("c"), F.col("conv_id").cast("string")), F.lit(""))
-    pieces = rows.groupBy(key.alias("key"), chunk.alias("chunk")).agg(
-        F.array_sort(F.collect_set(F.struct(F.coalesce("turn", F.lit(0)).alias("turn"), F.coalesce(
-            "role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")))).alias("turns"))
+    placed = F.col("conv_id").isNotNull() & F.col("turn").isNotNull()
+    filled = lambda df: df.select(key.alias("key"), F.coalesce("turn", F.lit(0)).cast("bigint").alias("turn"), F.coalesce(
+        "role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    own = filled(rows.where(placed)).withColumn("chunk", F.floor(F.col("turn") / PIECE)).withColumn("copy", F.lit(0).cast("bigint"))
+    # a chunk that can't be null needs no filter in the join below, which then shuffles the turns once
+    pieces = own.unionByName(_number_loose(filled(rows.where(~placed)))).groupBy(
+        "key", F.coalesce("chunk", F.lit(0)).alias("chunk")).agg(
+        F.array_sort(F.collect_set(F.struct("turn", "role", "text", "copy"))).alias("turns"))
 
     @F.pandas_udf("array<double>")
     def costs(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
