@@ -13,6 +13,7 @@ from docmine.llm.line_quality import line_quality
 from docmine.llm.lm_scoring import score_documents
 from docmine.llm.mixing import mix_sources
 from docmine.llm.repeat_removal import remove_repeats
+from docmine.llm.token_alignment import align_tokenizers
 from docmine.session import ensure_checkpoint_dir
 from docmine.sources.tables import read_table
 
@@ -77,3 +78,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def training_chats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Conversations with legal roles, rendered for training."""
     return format_chats(read_table(spark, tables_dir, "conversations"))
+
+
+def token_alignments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two public tokenizers match in each document."""
+    return align_tokenizers(read_table(spark, tables_dir, "documents"))
