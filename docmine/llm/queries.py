@@ -12,6 +12,7 @@ from docmine.llm.jaccard_join import jaccard_join
 from docmine.llm.line_quality import line_quality
 from docmine.llm.lm_scoring import score_documents
 from docmine.llm.mixing import mix_sources
+from docmine.llm.register_join import register_join
 from docmine.llm.repeat_removal import remove_repeats
 from docmine.llm.token_alignment import align_tokenizers
 from docmine.session import ensure_checkpoint_dir
@@ -83,3 +84,8 @@ def training_chats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_alignments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the tokens of two public tokenizers match in each document."""
     return align_tokenizers(read_table(spark, tables_dir, "documents"))
+
+
+def register_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 80 % of their two-word shingles, and the one to keep."""
+    return register_join(read_table(spark, tables_dir, "documents"))
