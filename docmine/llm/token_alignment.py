@@ -96,19 +96,20 @@ class Windows:
 
     def __init__(self, first: list[bytes], second: list[bytes]):
         self.sizes = [list(map(len, words)) for words in (first, second)]
+        self.lengths = [np.array(sizes, np.int64) for sizes in self.sizes]
         self.spaced = [np.array([x[:1] == b" " for x in words]) for words in (first, second)]
         self.width = len(second)
         self.clear()
 
     def clear(self) -> None:
         self.known: dict[tuple, list[int]] = {}
-        self.number: dict[tuple, int] = {}
+        self.number: dict[tuple | int, int] = {}  # groups of two tokens go by their pair
         self.told: list[str] = []
         self.pairs, self.times, self.starts = array("q"), array("q"), array("q", [0])
 
     def group(self, left: tuple[int, ...], right: tuple[int, ...]) -> int:
         """The number of a group, which is made known if it is new."""
-        number = self.number[left, right] = len(self.told)
+        number = len(self.told)
         self.told.append(f"{','.join(map(str, left))}|{','.join(map(str, right))}")
         others = Counter(right).items()
         for x, n in Counter(left).items():  # equal ids are one pair that is linked several times
@@ -121,7 +122,7 @@ class Windows:
     def align(self, a: tuple[int, ...], b: tuple[int, ...]) -> list[int]:
         """The groups of one window, which is parted wherever tokens of both end."""
         size_a, size_b = self.sizes
-        number = self.number
+        number, width = self.number, self.width
         found, i, j = [], 0, 0
         while i < len(a):
             first, second = i, j
@@ -135,30 +136,35 @@ class Windows:
                 else:
                     ahead -= size_b[b[j]]
                     j += 1
-            key = (a[first:i], b[second:j])
+            key = a[first] * width + b[second] if i - first == j - second == 1 else (a[first:i], b[second:j])
             known = number.get(key)
-            found.append(self.group(*key) if known is None else known)
+            if known is None:
+                known = number[key] = self.group(a[first:i], b[second:j])
+            found.append(known)
         return found
 
     def of(self, a: list[int], b: list[int]) -> list[int]:
         """The groups of one text, in order."""
         starts, spaced = [], []
-        for size, marks, ids in zip(self.sizes, self.spaced, (a, b)):
-            lengths = np.fromiter(map(size.__getitem__, ids), np.int64, len(ids))
-            at = np.flatnonzero(marks[ids])
-            starts.append((np.cumsum(lengths) - lengths)[at])
+        for size, marks, ids in zip(self.lengths, self.spaced, (a, b)):
+            numbers = np.array(ids)
+            at = np.flatnonzero(marks[numbers])
+            starts.append(np.concatenate([[0], np.cumsum(size[numbers])])[at])
             spaced.append(at)
         # the tokens before a start end there, so a start that both have is a shared end
-        _, first, second = np.intersect1d(*starts, assume_unique=True, return_indices=True)
-        cuts_a, cuts_b = [[*at[own].tolist(), len(ids)] for at, own, ids in zip(spaced, (first, second), (a, b))]
+        place = np.minimum(np.searchsorted(starts[1], starts[0]), len(starts[1]) - 1)
+        shared = starts[1][place] == starts[0]
+        cuts_a, cuts_b = [*spaced[0][shared].tolist(), len(a)], [*spaced[1][place[shared]].tolist(), len(b)]
+        a, b = tuple(a), tuple(b)
+        apart = (-1,)  # between the ids of both tokenizers
         found, known, i, j = [], self.known, 0, 0
         for next_i, next_j in zip(cuts_a, cuts_b):
             if next_i == 0:
                 continue
-            key = (tuple(a[i:next_i]), tuple(b[j:next_j]))
+            key = a[i:next_i] + apart + b[j:next_j]
             groups = known.get(key)
             if groups is None:
-                groups = self.align(*key)
+                groups = self.align(a[i:next_i], b[j:next_j])
                 if next_i - i <= LONG and len(known) < REMEMBERED:
                     known[key] = groups
             found += groups
@@ -192,16 +198,17 @@ def align_texts(texts: list[str | None], first: str, second: str) -> pd.DataFram
     if len(windows.told) > REMEMBERED:
         windows.clear()
     texts = [text or "" for text in texts]
+    of_a, of_b, told = a.bytes.__getitem__, b.bytes.__getitem__, windows.told.__getitem__
     found, rows = [], []
     for text, x, y in zip(texts, a.encode(texts), b.encode(texts)):
         whole = b" " + text.encode("utf-8", "surrogatepass")
-        if not text or b"".join([a.bytes[k] for k in x]) != whole or b"".join([b.bytes[k] for k in y]) != whole:
+        if not text or b"".join(map(of_a, x)) != whole or b"".join(map(of_b, y)) != whole:
             found.append([])
             rows.append((0, 0, 0, ""))
             continue
         own = windows.of(x, y)
         found.append(own)
-        rows.append((len(x), len(y), len(own), hashlib.sha256(";".join([windows.told[g] for g in own]).encode()).hexdigest()))
+        rows.append((len(x), len(y), len(own), hashlib.sha256(";".join(map(told, own)).encode()).hexdigest()))
     result = pd.DataFrame(rows, columns=["n_a", "n_b", "n_groups", "groups_sha256"])
     result["pairs"], result["times"] = windows.links(found)
     return result
