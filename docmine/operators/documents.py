@@ -12,7 +12,7 @@ Pages of a document come from one row, so assembling a document never needs a sh
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -49,9 +49,11 @@ def text_pages(content: Column) -> Column:
          .when(~valid, F.lit("content is not valid UTF-8")).alias("error"))
 
 
-def python_decoder(fn: Callable[[bytes], list[str]]) -> Callable[[Column], Column]:
+def python_decoder(fn: Callable[[bytes], Iterable[str]]) -> Callable[[Column], Column]:
     """Wrap ``fn(bytes) -> [page text, ...]`` (e.g. render at 300 dpi, then OCR each page).
 
+    If ``fn`` yields its pages one by one, those read before a failure are kept beside the error.
+
     Each Arrow batch holds whole files, so for large scans keep batches small with
     ``spark.sql.execution.arrow.maxRecordsPerBatch`` (a few dozen files).
     """
@@ -59,14 +61,16 @@ def python_decoder(fn: Callable[[bytes], list[str]]) -> Callable[[Column], Colum
     def decode_batch(contents: pd.Series) -> pd.DataFrame:
         pages, errors = [], []
         for b in contents:
+            found, error = [], None
             try:
                 if b is None or len(b) == 0:
                     raise ValueError("empty file")
-                pages.append([str(p) for p in fn(bytes(b))])
-                errors.append(None)
+                for page in fn(bytes(b)):
+                    found.append(str(page))
             except Exception as e:  # one bad file must not stop the batch
-                pages.append(None)
-                errors.append(f"{type(e).__name__}: {e}")
+                error = f"{type(e).__name__}: {e}"
+            pages.append(found if found or error is None else None)
+            errors.append(error)
         return pd.DataFrame({"pages": pages, "error": errors})
 
     udf = F.pandas_udf(decode_batch, DECODED)
@@ -77,37 +81,37 @@ def decode_documents(docs: DataFrame, decoder: Callable[[Column], Column] = text
     """``(path, pages, error)``: one row per document, pages null when it could not be read.
 
     A Python decoder (rendering and OCR) costs seconds per file, so documents are first
-    dealt out over every core; the built-in decoder is cheap SQL and reads the scan as it comes.
+    dealt out over the cluster; the built-in decoder is cheap SQL and reads the scan as it comes.
     """
     if decoder is not text_pages:
-        docs = docs.repartition(docs.sparkSession.sparkContext.defaultParallelism * 4, "path")
+        docs = docs.repartition("path")
     return (docs.select("path", decoder(F.col("content")).alias("d"))
             .select("path", F.col("d.pages").alias("pages"), F.col("d.error").alias("error")))
 
 
 def extract_pages(docs: DataFrame, decoder: Callable[[Column], Column] = text_pages) -> DataFrame:
-    """One row per page of every readable document (``error`` null), and one row per
-    unreadable document with null page and text and a non-empty ``error``.
+    """One row per page that was read (``error`` null), and one row per document that could not
+    be read to its end, with null page and text and a non-empty ``error``.
 
-    Decoding happens once per document: readable and unreadable documents come out of
-    the same pass (``posexplode_outer``), so an OCR decoder never runs twice on a file.
+    Decoding happens once per document: pages and errors come out of the same pass, so an OCR decoder
+    never runs twice on a file.
     """
     decoded = decode_documents(docs, decoder)
-    pages = F.col("pages")
-    readable = pages.isNotNull() & (F.size(pages) > 0)
-    one_pass = decoded.select(
-        "path", F.when(readable, pages).alias("pages"),
-        F.when(pages.isNull(), F.coalesce("error", F.lit("unreadable document")))
-         .when(~readable, F.lit("document has no pages")).alias("error"))
-    return (one_pass.select("path", F.posexplode_outer("pages").alias("pos", "text"), "error")
-            .select("path", (F.col("pos") + 1).cast("int").alias("page_no"), "text", "error"))
+    pages = F.coalesce("pages", F.array().cast("array<string>"))
+    failure = F.when(F.col("pages").isNull(), F.coalesce("error", F.lit("unreadable document"))).otherwise(
+        F.coalesce("error", F.when(F.size(pages) == 0, F.lit("document has no pages"))))
+    read = F.transform(pages, lambda text, k: F.struct((k + 1).cast("int").alias("page_no"), text.alias("text"), F.lit(None).cast("string").alias("error")))
+    failed = F.struct(F.lit(None).cast("int").alias("page_no"), F.lit(None).cast("string").alias("text"), failure.alias("error"))
+    rows = F.concat(read, F.when(failure.isNotNull(), F.array(failed)).otherwise(F.array().cast(
+        "array<struct<page_no:int,text:string,error:string>>")))
+    return decoded.select("path", F.inline(rows))
 
 
 def assemble_documents(docs: DataFrame, sep: str = " ",
                        decoder: Callable[[Column], Column] = text_pages) -> DataFrame:
     """``(path, text)``: each readable document's pages in order joined by ``sep``."""
     decoded = decode_documents(docs, decoder)
-    return (decoded.where(F.col("pages").isNotNull())
+    return (decoded.where("pages IS NOT NULL AND error IS NULL")
             .select("path", F.array_join("pages", sep).alias("text")))
 
 
@@ -115,7 +119,7 @@ def document_texts(docs: DataFrame, sep: str = " ",
                    decoder: Callable[[Column], Column] = text_pages) -> DataFrame:
     """``(path, text, error)`` for every document; text null and error set when unreadable."""
     decoded = decode_documents(docs, decoder)
-    return decoded.select("path", F.array_join("pages", sep).alias("text"), "error")
+    return decoded.select("path", F.when(F.col("error").isNull(), F.array_join("pages", sep)).alias("text"), "error")
 
 
 def document_texts_for_csv(docs: DataFrame, decoder: Callable[[Column], Column] = text_pages) -> DataFrame:

@@ -9,17 +9,20 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docmine.operators.documents import is_pdf
+
 MARGIN, CELL_WIDTH, CELL_HEIGHT, DOT = 24, 12, 18, 2
 DOT_ROWS, DOT_COLUMNS = 7, 5
 LEAST_CONTRAST = 40  # between ink and paper, of 255
-IMAGE = "path string, page_no int, width int, height int, samples binary, error string"
+IMAGE = "path string, image_no int, page_no int, width int, height int, samples binary, error string"
+NUMBERS = ("image_no", "page_no", "width", "height")
 
 
 def page_images(data: bytes) -> list[tuple[int, int, bytes]]:
@@ -52,6 +55,42 @@ def page_images(data: bytes) -> list[tuple[int, int, bytes]]:
     return images
 
 
+def surviving_images(data: bytes) -> list[tuple[int, int | None, int, int, bytes]]:
+    """``image_no, page_no, width, height, compressed samples`` of the images that a broken-off file still holds whole.
+
+    Objects are read from the start, as the table that lists them stands at the end of a file. Images count in file order; the
+    page number is null if the list of pages, or the page that shows the image, is cut off.
+    """
+    heads, images, at = {}, [], 0
+    opening, closing = re.compile(rb"(\d+)\s+\d+\s+obj\b"), re.compile(rb"stream\r?\n|endobj")
+    while (start := opening.search(data, at)) and (end := closing.search(data, start.end())):
+        head, at = data[start.end():end.start()], end.end()
+        heads[int(start[1])] = head
+        if end[0] == b"endobj":
+            continue
+        at += int(re.search(rb"/Length\s+(\d+)", head)[1])
+        if re.search(rb"/Subtype\s*/Image\b", head):
+            width, height = (int(re.search(rb"/%s\s+(\d+)" % key, head)[1]) for key in (b"Width", b"Height"))
+            images.append((int(start[1]), width, height, data[end.end():at], at <= len(data)))
+
+    def leaves(number: int) -> Iterator[int]:
+        kids = re.search(rb"/Kids\s*\[(.*?)\]", heads.get(number, b""), re.S)
+        if kids is None:
+            yield number
+        else:
+            for kid in re.findall(rb"(\d+)\s+\d+\s+R", kids[1]):
+                yield from leaves(int(kid))
+
+    top = [n for n, head in heads.items() if b"/Kids" in head and b"/Parent" not in head]
+    shown = {}
+    for page_no, number in enumerate(leaves(top[0]) if top else (), 1):
+        image = re.search(rb"/XObject\s*<<\s*/\w+\s+(\d+)", heads.get(number, b""))
+        if image:
+            shown.setdefault(int(image[1]), page_no)
+    return [(k, shown.get(number), width, height, samples)
+            for k, (number, width, height, samples, whole) in enumerate(images, 1) if whole]
+
+
 def ink(grey: np.ndarray) -> np.ndarray:
     """Which pixels of ``rows, 18, columns, 12`` cells are ink.
 
@@ -82,13 +121,29 @@ def read_page(width: int, height: int, samples: bytes, glyphs: list[str], dots:
     return "\n".join("".join(glyphs[k] for k in row).rstrip(" ") for row in best).rstrip("\n")
 
 
-def recognize_scans(docs: DataFrame, font: DataFrame) -> DataFrame:
-    """``path, page_no, text, error``: a row for each page, and one for each file that can't be read.
+def _image_rows(path: str, content: bytes | None) -> list[tuple]:
+    """The pages of a readable file, or its error."""
+    try:
+        rows = [(path, None, k, *image, None) for k, image in enumerate(page_images(bytes(content or b"")), 1)]
+        if not rows:
+            raise ValueError("no pages")
+        return rows
+    except Exception as e:  # a bad file must not stop the others
+        return [(path, None, None, None, None, None, f"{type(e).__name__}: {e}")]
 
-    ``docs`` has ``path`` and ``content``; ``font`` has ``glyph`` and its ``dots``, one row for each character of
-    the print, and is read by the driver. Blank pages have an empty text. An unreadable file has
-    no page number; a page whose image is damaged has an error beside its number.
-    """
+
+def _surviving_rows(path: str, content: bytes | None) -> list[tuple]:
+    """The pages left of a damaged file, and what is wrong with it."""
+    try:
+        rows = [(path, *image, None) for image in surviving_images(bytes(content or b""))]
+        error = "file is damaged" if content else "empty file"
+    except Exception as e:
+        rows, error = [], f"{type(e).__name__}: {e}"
+    return [*rows, (path, None, None, None, None, None, error)]
+
+
+def _read_images(docs: DataFrame, font: DataFrame, rows_of: Callable[[str, bytes | None], list[tuple]]) -> DataFrame:
+    """``path, image_no, page_no, text, error`` of the images that ``rows_of`` finds in each file."""
     known = font.select("glyph", "dots").collect()
     glyphs = [" ", *[row["glyph"] for row in known]]
     dots = np.array([[0] * (DOT_ROWS * DOT_COLUMNS), *[row["dots"] for row in known]], np.float32)
@@ -97,13 +152,7 @@ def recognize_scans(docs: DataFrame, font: DataFrame) -> DataFrame:
         names = [field.split()[0] for field in IMAGE.split(", ")]
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
-                try:
-                    rows = [(path, k, *image, None) for k, image in enumerate(page_images(bytes(content or b"")), 1)]
-                    if not rows:
-                        raise ValueError("no pages")
-                except Exception as e:  # a bad file must not stop the others
-                    rows = [(path, None, None, None, None, f"{type(e).__name__}: {e}")]
-                yield pd.DataFrame(rows, columns=names).astype({c: "Int32" for c in ("page_no", "width", "height")})
+                yield pd.DataFrame(rows_of(path, content), columns=names).astype({c: "Int32" for c in NUMBERS})
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -117,14 +166,32 @@ def recognize_scans(docs: DataFrame, font: DataFrame) -> DataFrame:
                         error = f"{type(e).__name__}: {e}"
                 texts.append(text)
                 errors.append(error)
-            yield pd.DataFrame({"path": batch["path"], "page_no": batch["page_no"].astype("Int32"), "text": texts, "error": errors})
+            yield pd.DataFrame({"path": batch["path"], "image_no": batch["image_no"].astype("Int32"),
+                                "page_no": batch["page_no"].astype("Int32"), "text": texts, "error": errors})
 
     images = docs.select("path", "content").mapInPandas(cut, IMAGE)
-    tasks = docs.sparkSession.sparkContext.defaultParallelism * 4
-    return images.repartition(tasks, "path", "page_no").mapInPandas(
-        read, "path string, page_no int, text string, error string")
+    return images.repartition("path", "image_no", "page_no").mapInPandas(
+        read, "path string, image_no int, page_no int, text string, error string")
+
+
+def recognize_scans(docs: DataFrame, font: DataFrame) -> DataFrame:
+    """``path, page_no, text, error``: a row for each page, and one for each file that can't be read.
+
+    ``docs`` has ``path`` and ``content``; ``font`` has ``glyph`` and its ``dots``, one row for each character of
+    the print, and is read by the driver. Blank pages have an empty text. An unreadable file has
+    no page number; a page whose image is damaged has an error beside its number.
+    """
+    return _read_images(docs, font, _image_rows).drop("image_no")
+
+
+def recover_scans(docs: DataFrame, font: DataFrame) -> DataFrame:
+    """``path, image_no, page_no, text, error``: the pages that damaged files still hold, and one row with the error of each file.
+
+    Images count in file order. ``page_no`` is null if the file no longer tells it.
+    """
+    return _read_images(docs, font, _surviving_rows)
 
 
 def recognize_pdf_scans(docs: DataFrame, font: DataFrame) -> DataFrame:
     """``recognize_scans`` of the files whose name ends in ``.pdf``, in any letter case."""
-    return recognize_scans(docs.where(F.lower("path").endswith(".pdf")), font)
+    return recognize_scans(docs.where(is_pdf(F.col("path"))), font)

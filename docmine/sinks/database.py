@@ -4,7 +4,8 @@ The purchase flow loads extracted lines into a staging table, keeps the three pu
 tables in a database and exports them again. ``CatalogDatabase`` keeps tables in the
 session's catalog, with their files in the shared work folder, so that tables of an earlier
 session are never in the way; ``JdbcDatabase`` talks to an external database through its driver jar.
-Both offer the same three calls.
+Both offer the same calls. A stream loads its batches with ``load_batch``, which can be
+repeated after a crash without doubling rows.
 """
 
 from __future__ import annotations
@@ -16,6 +17,10 @@ from docmine.session import fresh_path
 from docmine.sources.jdbc import read_jdbc, read_jdbc_catalog
 
 
+# The column that tells which batch of a stream loaded a row.
+BATCH = "loaded_batch"
+
+
 class CatalogDatabase:
     """Tables in a database of the Spark catalog."""
 
@@ -30,6 +35,16 @@ class CatalogDatabase:
             writer = writer.option("path", fresh_path(self.spark, "tables", self.name, table))
         writer.saveAsTable(f"`{self.name}`.`{table}`")
 
+    def load_batch(self, df: DataFrame, table: str, batch_id: int, path: str) -> None:
+        """Make ``df`` the rows of one batch of ``table``, whose files lie under ``path``.
+
+        Each batch has a folder of its own, which a repeated batch replaces.
+        """
+        (df.withColumn(BATCH, F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BATCH).parquet(path))
+        self.register(table, path)
+        self.spark.catalog.recoverPartitions(f"`{self.name}`.`{table}`")
+
     def register(self, table: str, path: str) -> None:
         """Make the Parquet files under ``path`` a table, as they are."""
         self.spark.sql(f"DROP TABLE IF EXISTS `{self.name}`.`{table}`")
@@ -56,6 +71,24 @@ class JdbcDatabase:
     def write(self, df: DataFrame, table: str, mode: str = "overwrite") -> None:
         df.write.jdbc(self.url, table, mode=mode, properties=self.properties)
 
+    def load_batch(self, df: DataFrame, table: str, batch_id: int, path: str | None = None) -> None:
+        """Make ``df`` the rows of one batch of ``table``: rows that an earlier attempt left are deleted first."""
+        jvm = self.spark.sparkContext._jvm
+        settings = jvm.java.util.Properties()
+        for key, value in self.properties.items():
+            settings.setProperty(key, value)
+        connection = jvm.java.sql.DriverManager.getConnection(self.url, settings)
+        try:
+            found = connection.getMetaData().getTables(None, None, "%", None)
+            names = []
+            while found.next():
+                names.append(found.getString("TABLE_NAME").lower())
+            if table.lower() in names:
+                connection.createStatement().executeUpdate(f'DELETE FROM {table} WHERE "{BATCH}" = {int(batch_id)}')
+        finally:
+            connection.close()
+        self.write(df.withColumn(BATCH, F.lit(batch_id)), table, mode="append")
+
     def read(self, table: str) -> DataFrame:
         return read_jdbc(self.spark, self.url, table, self.properties)
 

@@ -224,3 +224,16 @@ def test_cv_profile_run_is_written_and_reads_back(spark, data_root):
     def norm(r):
         return tuple("" if v is None else str(v) for v in r)
     assert sorted(norm(r) for r in written.select(*rows.columns).collect()) == sorted(norm(r) for r in got)
+
+
+def test_pages_read_before_a_failure_are_kept(spark):
+    def decode(data: bytes):
+        yield "first"
+        yield "second"
+        raise ValueError("page 3 is damaged")
+
+    files = spark.createDataFrame([("a.pdf", bytearray(b"x"))], "path string, content binary")
+    rows = docs.extract_pages(files, docs.python_decoder(decode)).collect()
+    assert [(r.page_no, r.text, r.error) for r in rows] == [
+        (1, "first", None), (2, "second", None), (None, None, "ValueError: page 3 is damaged")]
+    assert docs.assemble_documents(files, decoder=docs.python_decoder(decode)).count() == 0

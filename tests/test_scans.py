@@ -1,12 +1,15 @@
+import os
 import zlib
 
 import numpy as np
 import pytest
 
-from docmine.operators.print_recognition import recognize_pdf_scans
+from docmine.operators.print_recognition import recognize_pdf_scans, recover_scans
 from docmine.operators.profile import profile_columns
 from docmine.plans.scans import load_scanned_invoices
+from docmine.sinks.database import CatalogDatabase, JdbcDatabase
 from docmine.streaming import ingest
+from docmine.streaming.scans import ingest_scans, scan_stream
 
 FONT = {g: np.random.default_rng(ord(g)).integers(0, 2, 35).tolist()
         for g in "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789°:/,%-="}
@@ -97,3 +100,51 @@ def test_newer_dump_replaces_its_lines_in_any_order(spark, scratch_dir):
         row.write.mode("append").parquet(f"{scratch_dir}/in")
         ingest.sync_invoice_lines(ingest.dump_stream(spark, f"{scratch_dir}/in"), f"{scratch_dir}/out", f"{scratch_dir}/state")
     assert [(r.path, r.qte) for r in ingest.current_lines(spark, f"{scratch_dir}/out").collect()] == [("p", 5)]
+
+
+def test_pages_of_a_broken_off_file_are_saved(spark, font):
+    whole = pdf(["FIRST", "SECOND", "THIRD"])  # images lie in reverse page order, the list of pages behind them
+    last = whole.index(b"endstream", whole.index(b"endstream", whole.index(b"/Subtype /Image") + 1) + 1)
+    files = {"a.pdf": whole[:last], "b.pdf": whole, "c.pdf": b"no pdf", "d.pdf": b"", "e.pdf": None, "f.pdf": whole[:whole.index(b"endstream") - 9]}
+    got = sorted(map(tuple, recover_scans(scans(spark, files), font).where("error IS NULL").collect()))
+    assert got[0] == ("a.pdf", 1, None, "THIRD", None) and {r[3] for r in got if r[0] == "a.pdf"} == {"THIRD", "SECOND"}
+    assert [r[1:4] for r in got if r[0] == "b.pdf"] == [(1, 3, "THIRD"), (2, 2, "SECOND"), (3, 1, "FIRST")]
+    errors = recover_scans(scans(spark, files), font).where("error IS NOT NULL").collect()
+    assert sorted(r.path for r in errors) == sorted(files) and {r.image_no for r in errors} == {None}
+
+
+ITEM = "N° VF 24/0001\nAB-1 STYLO %d 2,000 4,000 19%%"
+
+
+def written(folder: str, name: str, content: bytes) -> None:
+    with open(f"{folder}/{name}", "wb") as file:
+        file.write(content)
+
+
+@pytest.mark.parametrize("kind", ["catalog", "jdbc"])
+def test_arriving_scans_are_loaded_once(spark, font, scratch_dir, kind):
+    inbox, files, checkpoint = (f"{scratch_dir}/{name}" for name in ("inbox", "files", "checkpoint"))
+    os.mkdir(inbox)
+    table = "lines_" + os.path.basename(scratch_dir).replace("-", "_")
+    db = (CatalogDatabase(spark) if kind == "catalog" else
+          JdbcDatabase(spark, f"jdbc:derby:memory:{table};create=true", {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}))
+    numbers, load = [], db.load_batch
+
+    def load_twice(df, name, batch_id, path):  # as after a crash between loading and the checkpoint
+        numbers.append(batch_id)
+        for _ in range(2):
+            load(df, name, batch_id, path)
+
+    db.load_batch = load_twice
+    run = lambda: ingest_scans(scan_stream(spark, inbox, 2), font, db, files, checkpoint, table)
+    written(inbox, "one.pdf", pdf([ITEM % 1, "REST"]))
+    written(inbox, "bad.PDF", b"%PDF- cut")
+    written(inbox, "note.txt", b"no scan")
+    run()
+    written(inbox, "two.Pdf", pdf([ITEM % 2, ITEM % 2]))
+    run()
+    run()
+    rows = db.read(table).collect()
+    assert sorted((r.path.rsplit("/", 1)[1], r.page_no or 0, r.qte or 0, r.error is None) for r in rows) == [
+        ("bad.PDF", 0, 0, False), ("one.pdf", 1, 1, True), ("two.Pdf", 1, 2, True), ("two.Pdf", 2, 2, True)]
+    assert len(set(numbers)) == len(numbers) == 3
