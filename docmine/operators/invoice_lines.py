@@ -9,6 +9,9 @@ in Structured Streaming.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
@@ -16,7 +19,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 from docmine.functions.numbers import MONEY, decimal_comma
 from docmine.functions.text import strip
 from docmine.operators.dumps import PAGE_KEY, distinct_pages, dump_pages, page_lines
-from docmine.operators.rules import (CLIENT_RULES, ITEM_PATTERN, SUMMARY_RULES, SUPPLIER_RULES,
+from docmine.operators.rules import (BELOW_PRODUCT, CLIENT_RULES, ITEM_PATTERN, SUMMARY_RULES, SUPPLIER_RULES,
                                      FieldRule)
 
 ITEM_COLUMNS = ["ref", "designation", "qte", "prix_unit", "montant", "tva"]
@@ -121,6 +124,15 @@ def first_match_fields(lines: Column, rules: list[FieldRule]) -> Column:
         for r in rules])
 
 
+def service_line(lines: Column) -> Column:
+    """What a service invoice bills: the line above the amount before tax, unless it holds another field."""
+    printed = F.filter(lines, lambda line: strip(line) != "")
+    below = F.transform(printed, lambda line: line.rlike(BELOW_PRODUCT))
+    above = F.get(printed, F.array_position(below, F.lit(True)) - 2)
+    labelled = reduce(or_, [rule_match(above, rule).isNotNull() for rule in SUMMARY_RULES])
+    return F.when(~labelled, strip(above))
+
+
 def _money(c: Column) -> Column:
     return decimal_comma(F.regexp_replace(c, " ", ""), MONEY)
 
@@ -132,8 +144,11 @@ def extract_invoice_summaries(dumps: DataFrame) -> DataFrame:
     page; amounts are read whole, spaced thousands included (``2 030,000`` is 2030.000).
     """
     pages = distinct_pages(dumps)
-    s = first_match_fields(page_lines(F.col("body")), SUMMARY_RULES)
-    out = pages.select(*PAGE_KEY, s.alias("s")).select(*PAGE_KEY, "s.*")
+    found = pages.select(*PAGE_KEY, page_lines(F.col("body")).alias("lines")).select(
+        *PAGE_KEY, first_match_fields(F.col("lines"), SUMMARY_RULES).alias("s"), service_line(F.col("lines")).alias("produit"))
+    names = [rule.name for rule in SUMMARY_RULES]
+    place = names.index("montant")
+    out = found.select(*PAGE_KEY, *[f"s.{c}" for c in names[:place]], "produit", *[f"s.{c}" for c in names[place:]])
     for c in ("montant", "tva", "net_a_payer"):
         out = out.withColumn(c, _money(F.col(c)))
     return out

@@ -53,8 +53,6 @@ ITEM_PATTERN = r"([A-Z0-9-]+)\s+(.+?)\s+(\d+)\s+([\d.,]+)\s+([\d.,]+)\s+(\d+ ?%)
 # Summary layout (one row per page): each field keeps its first match on the page.
 # Labels are required and matched in any case; amounts may use spaced thousands.
 _AMOUNT = r"(\d{1,3}(?: \d{3})+(?:[.,]\d+)?|\d+(?:[.,]\d+)?)"
-# What the item of a service invoice can start with.
-SERVICES = ["Honoraires", "Débours", "Produit", "SAC A DOS", "Assistance Comptable"]
 SUMMARY_RULES = [
     FieldRule("num_facture", r"(?:N° VF|Facture N°|Facture)\s*:?\s*([A-Z]*[-]?\d+(?:[-/]\d+)*|[A-Z]+-\d+(?:-\d+)*)", mode="first"),
     FieldRule("fournisseur", r"^\s*Fournisseur[:\s]+(.+)", mode="first", strip=True),
@@ -62,9 +60,10 @@ SUMMARY_RULES = [
     FieldRule("adresse_fournisseur", r"(?i)Adresse(?: Fournisseur)?\s*[:\-]?\s*(.+)", mode="first", strip=True),
     FieldRule("telephone", r"(?iU)(?:T[ée]l[ée]?(?:phone)?|N° t[ée]l[ée]phone)[.:\- ]+([+\d][\d\s()/.+]*\d)", mode="first", strip=True),
     FieldRule("fax", r"(?i)(?:Fax|N° t[ée]l[ée]copie)[:\- ]+(\d[\d\s()]*\d)", mode="first", strip=True),
-    FieldRule("email", r"E-mail\W*([^\s@:]+@[^\s@,;]*\w)", mode="first"),
-    FieldRule("produit", rf"\b((?:{'|'.join(SERVICES)})\b.+)", mode="first", strip=True),
+    FieldRule("email", r"(?i)\be-?mail\W*([^\s@:]+@[^\s@,;]*\w)", mode="first"),
     FieldRule("montant", r"(?i)(?:Soit HT|Total H\. ?Taxes(?: TND)?|Montant|Total TTC)\s*:?\s*" + _AMOUNT, mode="first"),
     FieldRule("tva", r"(?i)(?:Total TVA|TVA\s+\d+\s*%)\s*:?\s*" + _AMOUNT, mode="first"),
     FieldRule("net_a_payer", r"(?i)(?:Net [àa] Payer|TOTAL [ÀA] PAYER)\s*:?\s*" + _AMOUNT, mode="first"),
 ]
+# A service invoice prints what was bought on the line above its amount before tax, without a label.
+BELOW_PRODUCT = r"(?i)^\s*Soit HT\b"

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from docmine.session import fresh_path
+
 # Any letter case of the PDF extension: .pdf, .PDF, .Pdf ...
 PDF_GLOB = "*.[pP][dD][fF]"
 
@@ -57,9 +59,32 @@ def scan_documents(spark: SparkSession, root: str, glob: str = PDF_GLOB) -> Data
 
 
 def scan_dump_pages(spark: SparkSession, path: str) -> DataFrame:
-    """``banner, body`` of each page of a text dump, however large: the file is parted at its
-    banners, so many tasks share it. Line ends must be plain newlines."""
-    parts = spark.read.text(path, lineSep="\n\n===== ").where("value != ''")
-    cut = F.instr("value", "\n")
-    return parts.select(F.concat(F.lit("===== "), F.substring_index("value", "\n", 1)).alias("banner"),
-                        F.when(cut > 0, F.substr("value", cut + 1)).otherwise("").alias("body"))
+    """``path, modified, page_index, banner, body`` of each page of text dumps, however large a single file is.
+
+    Files are parted at their banners, whatever the line end, so many tasks share each of them. Pages are numbered within the
+    parts that tasks read, and the parts of a file are added up afterwards. A line that only starts like a banner is joined to
+    its page again. CR characters are removed.
+    """
+    part = F.regexp_replace("value", "\r", "")
+    whole = F.when(part.startswith("====="), part).otherwise(F.concat(F.lit("====="), part))
+    split = Window.partitionBy("path", "split")
+    parts = (spark.read.text(path, lineSep="\n=====")
+             .select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified"),
+                     F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("place"),
+                     part.startswith("=====").alias("opens"), whole.alias("text"))
+             .withColumn("first", (F.col("split") == 0) & (F.row_number().over(split.orderBy("place")) == 1))
+             .withColumn("banner", F.col("text").rlike(r"(?d)^=====[^\n]*=====(\n|\z)") & (~F.col("first") | F.col("opens")))
+             .withColumn("page", F.sum(F.col("banner").cast("int")).over(split.orderBy("place"))))
+    staged = fresh_path(spark, "dump_parts")
+    parts.write.parquet(staged)
+    parts = spark.read.parquet(staged)
+    before = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (parts.groupBy("path", "split").agg(F.max("page").alias("pages"))
+              .select("path", "split", F.coalesce(F.sum("pages").over(before), F.lit(0)).alias("earlier")))
+    numbered = parts.join(starts, ["path", "split"]).withColumn("page_index", (F.col("earlier") + F.col("page")).cast("int"))
+    pages = (numbered.where("page_index > 0").groupBy("path", "modified", "page_index")
+             .agg(F.array_sort(F.collect_list(F.struct("split", "place", "text"))).alias("parts"))
+             .withColumn("text", F.array_join("parts.text", "\n")))
+    cut = F.instr("text", "\n")
+    return pages.select("path", "modified", "page_index", F.substring_index("text", "\n", 1).alias("banner"),
+                        F.when(cut > 0, F.substr("text", cut)).otherwise("").alias("body"))
