@@ -143,12 +143,16 @@ def extract_invoice_summaries(dumps: DataFrame) -> DataFrame:
     Every field needs its label (matched in any case) and keeps its first match on the
     page; amounts are read whole, spaced thousands included (``2 030,000`` is 2030.000).
     """
-    pages = distinct_pages(dumps)
-    found = pages.select(*PAGE_KEY, page_lines(F.col("body")).alias("lines")).select(
-        *PAGE_KEY, first_match_fields(F.col("lines"), SUMMARY_RULES).alias("s"), service_line(F.col("lines")).alias("produit"))
+    return page_summaries(distinct_pages(dumps))
+
+
+def page_summaries(pages: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """``extract_invoice_summaries`` of pages that are already cut, with the columns ``carry`` of each page."""
+    found = pages.select(*PAGE_KEY, *carry, page_lines(F.col("body")).alias("lines")).select(
+        *PAGE_KEY, *carry, first_match_fields(F.col("lines"), SUMMARY_RULES).alias("s"), service_line(F.col("lines")).alias("produit"))
     names = [rule.name for rule in SUMMARY_RULES]
     place = names.index("montant")
-    out = found.select(*PAGE_KEY, *[f"s.{c}" for c in names[:place]], "produit", *[f"s.{c}" for c in names[place:]])
+    out = found.select(*PAGE_KEY, *carry, *[f"s.{c}" for c in names[:place]], "produit", *[f"s.{c}" for c in names[place:]])
     for c in ("montant", "tva", "net_a_payer"):
         out = out.withColumn(c, _money(F.col(c)))
     return out

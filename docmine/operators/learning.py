@@ -30,7 +30,7 @@ def rule_layout(text: Column) -> Column:
     blank = F.length(F.regexp_replace(t, r"\s", "")) == 0
     invoice = (t.contains("Désignation") | t.rlike(r"(?m)" + ITEM_PATTERN)
                | t.contains("Total H. Taxes") | t.rlike(r"(?m)^\|[^|\n]+\|[^|\n]+\|\s*\d+\s*\|"))
-    service = t.rlike(r"(?i)Soit HT|TOTAL [AÀ] PAYER|Honoraires|Débours|Assistance Comptable")
+    service = t.rlike(r"(?i)Soit HT|TOTAL [AÀ] PAYER")
     cv = t.rlike(r"(?i)[\w.-]+@[\w.-]+") & t.rlike(r"(?i)comp[ée]tences|formation|exp[ée]rience|linkedin|github")
     return (F.when(blank, "blank").when(invoice, "invoice").when(service, "service_invoice")
             .when(cv, "cv").otherwise("junk"))

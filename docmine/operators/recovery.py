@@ -158,14 +158,18 @@ def recover_candidates(df: DataFrame, line: str = "line") -> DataFrame:
 
 def recover_item_lines(dumps: DataFrame) -> DataFrame:
     """Every candidate item line of every page with its status, header fields and values."""
-    pages = distinct_pages(dumps)
+    return recover_page_lines(distinct_pages(dumps))
+
+
+def recover_page_lines(pages: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """``recover_item_lines`` of pages that are already cut, with the columns ``carry`` of each page beside its lines."""
     lines = carried_fields(page_lines(F.col("body")), SUPPLIER_RULES)
     cands = F.filter(lines, lambda s: s["line"].rlike(CANDIDATE))
-    rows = pages.select(*PAGE_KEY, F.explode(cands).alias("r"))
-    out = rows.select(*PAGE_KEY, F.col("r.line_no").alias("line_no"), F.col("r.line").alias("line"),
+    rows = pages.select(*PAGE_KEY, *carry, F.explode(cands).alias("r"))
+    out = rows.select(*PAGE_KEY, *carry, F.col("r.line_no").alias("line_no"), F.col("r.line").alias("line"),
                       *[F.col(f"r.{r.name}").alias(r.name) for r in SUPPLIER_RULES])
     rec = recover_candidates(out, "line")
-    return rec.select(*PAGE_KEY, "line_no", "status", "line", *[r.name for r in SUPPLIER_RULES], *ITEM_FIELDS)
+    return rec.select(*PAGE_KEY, *carry, "line_no", "status", "line", *[r.name for r in SUPPLIER_RULES], *ITEM_FIELDS)
 
 
 def spend_with_recovered(candidates: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docmine.functions.dates import french_date, iso_date
+from docmine.functions.dates import any_date, iso_date
 from docmine.functions.numbers import AMOUNT_PATTERN, parse_int
 from docmine.functions.text import strip
 
@@ -24,10 +24,6 @@ class ColumnRule:
     repair: Callable[[Column], Column] = lambda value: F.lit(None).cast("string")
 
 
-def _numeric_date(value: Column) -> Column:
-    return F.when(value.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"), F.try_to_date(value, "dd/MM/yyyy"))
-
-
 def _amount_fits(value: Column) -> Column:
     return value.rlike(AMOUNT_PATTERN)
 
@@ -41,7 +37,7 @@ def _with_point(value: Column) -> Column:
 QUANTITY = ColumnRule("int", lambda value: parse_int(value).isNotNull())
 AMOUNT = ColumnRule("decimal(38,6)", _amount_fits, _with_point)
 DATE = ColumnRule("date", lambda value: iso_date(value).isNotNull(),
-                  lambda value: F.date_format(F.coalesce(_numeric_date(value), french_date(value)), "yyyy-MM-dd"))
+                  lambda value: F.date_format(any_date(value), "yyyy-MM-dd"))
 LEVEL = ColumnRule("string", lambda value: F.lower(value).isin("weak", "average", "strong"))
 
 

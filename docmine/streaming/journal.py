@@ -24,7 +24,7 @@ from docmine.operators.rules import SUPPLIER_RULES
 from docmine.session import fresh_path
 from docmine.streaming.ingest import start
 
-BUCKETS = 256
+BUCKETS = 64
 PART = ("path string, modified timestamp_ntz, num_facture string, "
         "first struct<page_index:int,line_no:int,fournisseur:string,date:string>, n_lines bigint, montant decimal(38,3), bucket int")
 ENTRY = ("num_facture string, date date, fournisseur string, n_lines bigint, montant decimal(38,3), mois string, month string")

@@ -15,7 +15,9 @@ LINES = "id long, num_facture string, ref string, qte string, prix_unit string,
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", [
     (purchases.purchase_amounts_before_tax, purchases.PURCHASE_AMOUNTS_BEFORE_TAX_SQL),
-    (purchases.compare_supplier_prices, purchases.COMPARE_SUPPLIER_PRICES_SQL)], ids=["before_tax", "prices"])
+    (purchases.compare_supplier_prices, purchases.COMPARE_SUPPLIER_PRICES_SQL),
+    (purchases.monthly_vat_report, purchases.MONTHLY_VAT_REPORT_SQL),
+    (purchases.supplier_price_history, purchases.SUPPLIER_PRICE_HISTORY_SQL)], ids=["before_tax", "prices", "vat", "history"])
 def test_matches_sql(spark, data_root, scale, job, sql):
     folder = f"{data_root}/{scale}"
     assert_matches_sql(job(spark, folder), folder, sql)

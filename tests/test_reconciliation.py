@@ -55,6 +55,6 @@ def test_review_pages_match_a_plain_recount(spark, data_root):
     for scale in ("sf0.01", "odd"):
         dumps = spark.read.parquet(f"{data_root}/{scale}/invoice_dumps.parquet")
         summaries = il.extract_invoice_summaries(dumps).collect()
-        totals = rc.page_item_totals(recovery.recover_item_lines(dumps)).collect()
+        totals = rc.page_item_totals(recovery.recover_item_lines(dumps).withColumn("summary", F.lit(None))).collect()
         got = {(tuple(r[k] for k in dm.PAGE_KEY), r.status) for r in rc.summary_vs_item_totals(dumps).collect()}
         assert got == _review_by_hand(summaries, totals), scale
