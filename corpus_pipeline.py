@@ -22,7 +22,8 @@ from docmine.sources.tables import read_table
 
 def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules, without the lines that fail and with ``n_chars`` brought up to date."""
-    judged = docs.withColumn("_found", line_quality(F.col("text"))).where("_found.kept")
+    # exploded, so that no filter moves below the verdict and asks for it again
+    judged = docs.select("*", F.explode(F.array(line_quality(F.col("text")))).alias("_found")).where("_found.kept")
     cleaned = judged.withColumn("_changed", F.col("text") != F.col("_found.clean_text")).withColumn("text", F.col("_found.clean_text"))
     return cleaned.withColumn("n_chars", F.when(F.col("_changed"), F.length("text").cast("bigint"))
                               .otherwise(F.col("n_chars"))).select(docs.columns)
