@@ -8,7 +8,6 @@ replace those of the first attempt.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from docmine.operators.invoice_lines import page_item_lines
 from docmine.operators.print_recognition import recognize_pdf_scans
