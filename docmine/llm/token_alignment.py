@@ -3,7 +3,7 @@
 Both tokenizers read the whole text. Byte offsets where tokens of both end part a text into groups, and every
 pair of tokens within a group is a link. To find the groups fast, texts are first cut at anchors: shared ends
 before a token that starts with a space in both. Most windows between anchors are single words that come
-again and again, so their alignment is looked up by the ids of their tokens.
+again and again, so their alignment is looked up by the ids of their tokens. Slices of many texts are handled together.
 
 The second half of the job is Spark's: it counts in how many documents each pair of ids is linked, and tells each document
 how common its links are. Frequent pairs, a bounded number, are sent to all tasks; all others are joined.
@@ -14,7 +14,6 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-from array import array
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -30,9 +29,8 @@ from docmine.session import ensure_checkpoint_dir, fresh_path
 BYTE_BPE, PIECE_BPE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 # The split pattern that belongs to the byte-level vocabulary.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED = 100_000  # windows per task
+REMEMBERED = 300_000  # windows or groups per task, beyond which it starts afresh
 SLICE = 200  # texts aligned together
-LONG = 64  # tokens; longer windows are rare and not remembered
 FREQUENT = 500_000  # pairs sent to all tasks at most
 
 
@@ -87,103 +85,128 @@ class PieceTokenizer:
         return self.model.encode(texts, num_threads=1)
 
 
+def _places(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All places of some runs, one run after the other."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+
+
+def _run_keys(ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A 64-bit key for each run of ids; a run reaches to the start of the next."""
+    sizes = np.diff(starts, append=len(ids))
+    place = np.arange(len(ids)) - np.repeat(starts, sizes)
+    mixed = (ids.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15) + place.astype(np.uint64)
+    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xBF58476D1CE4E5B9)
+    return np.add.reduceat(mixed ^ (mixed >> np.uint64(29)), starts)
+
+
+class Runs:
+    """Lists of numbers that grow in number, stored end to end."""
+
+    def __init__(self) -> None:
+        self.values, self.starts = np.zeros(0, np.int64), np.zeros(1, np.int64)
+
+    def __len__(self) -> int:
+        return len(self.starts) - 1
+
+    def add(self, values: np.ndarray, sizes: np.ndarray) -> None:
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
+        self.values = np.concatenate([self.values, values])
+
+    def places(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the values of the numbered lists lie, and the lists' sizes."""
+        sizes = self.starts[numbers + 1] - self.starts[numbers]
+        return _places(self.starts[numbers], sizes), sizes
+
+
 class Windows:
-    """Alignments of token windows, remembered by the ids of their tokens.
+    """Alignments of token windows, remembered by a 64-bit key of the ids in them.
 
     A window is a list of groups. Each group is kept once, as text and as links: pairs (one number for both ids) with how
-    often each occurs, which lie in ``pairs`` and ``times`` from ``starts`` on.
+    often each occurs.
     """
 
     def __init__(self, first: list[bytes], second: list[bytes]):
-        self.sizes = [list(map(len, words)) for words in (first, second)]
-        self.lengths = [np.array(sizes, np.int64) for sizes in self.sizes]
+        self.lengths = [np.array(list(map(len, words)), np.int64) for words in (first, second)]
         self.spaced = [np.array([x[:1] == b" " for x in words]) for words in (first, second)]
         self.width = len(second)
         self.clear()
 
     def clear(self) -> None:
-        self.known: dict[tuple, list[int]] = {}
-        self.number: dict[tuple | int, int] = {}  # groups of two tokens go by their pair
+        self.known: dict[int, int] = {}
+        self.number: dict[int, int] = {}
+        self.groups, self.pairs, self.times = Runs(), Runs(), Runs()
         self.told: list[str] = []
-        self.pairs, self.times, self.starts = array("q"), array("q"), array("q", [0])
-
-    def group(self, left: tuple[int, ...], right: tuple[int, ...]) -> int:
-        """The number of a group, which is made known if it is new."""
-        number = len(self.told)
-        self.told.append(f"{','.join(map(str, left))}|{','.join(map(str, right))}")
-        others = Counter(right).items()
-        for x, n in Counter(left).items():  # equal ids are one pair that is linked several times
-            for y, m in others:
-                self.pairs.append(x * self.width + y)
-                self.times.append(n * m)
-        self.starts.append(len(self.pairs))
-        return number
-
-    def align(self, a: tuple[int, ...], b: tuple[int, ...]) -> list[int]:
-        """The groups of one window, which is parted wherever tokens of both end."""
-        size_a, size_b = self.sizes
-        number, width = self.number, self.width
-        found, i, j = [], 0, 0
-        while i < len(a):
-            first, second = i, j
-            ahead = size_a[a[i]] - size_b[b[j]]  # bytes by which the first tokenizer is further
-            i += 1
-            j += 1
-            while ahead:
-                if ahead < 0:
-                    ahead += size_a[a[i]]
-                    i += 1
-                else:
-                    ahead -= size_b[b[j]]
-                    j += 1
-            key = a[first] * width + b[second] if i - first == j - second == 1 else (a[first:i], b[second:j])
-            known = number.get(key)
-            if known is None:
-                known = number[key] = self.group(a[first:i], b[second:j])
-            found.append(known)
-        return found
-
-    def of(self, a: list[int], b: list[int]) -> list[int]:
-        """The groups of one text, in order."""
-        starts, spaced = [], []
-        for size, marks, ids in zip(self.lengths, self.spaced, (a, b)):
-            numbers = np.array(ids)
-            at = np.flatnonzero(marks[numbers])
-            starts.append(np.concatenate([[0], np.cumsum(size[numbers])])[at])
-            spaced.append(at)
+
+    @staticmethod
+    def _numbered(table: dict[int, int], ids: list[np.ndarray], starts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The number of each stretch of both tokenizers' ids, and which stretches are the first of a new number."""
+        keys = _run_keys(ids[0], starts[0]) * np.uint64(0x94D049BB133111EB) + _run_keys(ids[1], starts[1])
+        distinct, first, back = np.unique(keys, return_index=True, return_inverse=True)
+        distinct, before = distinct.tolist(), len(table)
+        numbers = np.array([table.setdefault(key, len(table)) for key in distinct], np.int64)
+        return numbers[back], first[numbers >= before]
+
+    def _add_groups(self, ids: list[np.ndarray], starts: list[np.ndarray], new: np.ndarray) -> None:
+        pairs, times, sizes = [], [], []
+        ends = [np.append(s[1:], len(x)) for x, s in zip(ids, starts)]
+        a, b = (x.tolist() for x in ids)
+        for i, next_i, j, next_j in zip(*(x[new].tolist() for x in (starts[0], ends[0], starts[1], ends[1]))):
+            left, right = a[i:next_i], b[j:next_j]
+            self.told.append(f"{','.join(map(str, left))}|{','.join(map(str, right))}")
+            if len(left) == len(right) == 1:
+                own = {left[0] * self.width + right[0]: 1}
+            else:  # equal ids are one pair that is linked several times
+                others = Counter(right).items()
+                own = {x * self.width + y: n * m for x, n in Counter(left).items() for y, m in others}
+            pairs += own
+            times += own.values()
+            sizes.append(len(own))
+        self.pairs.add(np.array(pairs, np.int64), np.array(sizes, np.int64))
+        self.times.add(np.array(times, np.int64), np.array(sizes, np.int64))
+
+    def _align(self, ids: list[np.ndarray], starts: list[np.ndarray], new: np.ndarray) -> None:
+        """Align new windows: each is parted into groups wherever tokens of both end."""
+        sizes = [np.diff(s, append=len(x))[new] for x, s in zip(ids, starts)]
+        ids = [x[_places(s[new], size)] for x, s, size in zip(ids, starts, sizes)]
+        begins = [np.cumsum(length[x]) - length[x] for length, x in zip(self.lengths, ids)]
+        groups = list(np.intersect1d(*begins, assume_unique=True, return_indices=True)[1:])
+        numbers, first = self._numbered(self.number, ids, groups)
+        self._add_groups(ids, groups, first)
+        inside = np.searchsorted(groups[0], np.cumsum(sizes[0]))  # groups up to the end of each window
+        self.groups.add(numbers, np.diff(inside, prepend=0))
+
+    def of(self, firsts: list[list[int]], seconds: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+        """The groups of all texts in turn, given their tokens, and how many each text has.
+
+        Both tokenizers give back the same bytes for each text, and texts start with a space.
+        """
+        ids = [np.fromiter(chain.from_iterable(x), np.int64) for x in (firsts, seconds)]
+        if not len(ids[0]):
+            return np.zeros(0, np.int64), np.zeros(len(firsts), np.int64)
+        marked = [np.flatnonzero(spaced[x]) for spaced, x in zip(self.spaced, ids)]
+        begins = [(np.cumsum(length[x]) - length[x])[at] for length, x, at in zip(self.lengths, ids, marked)]
         # the tokens before a start end there, so a start that both have is a shared end
-        place = np.minimum(np.searchsorted(starts[1], starts[0]), len(starts[1]) - 1)
-        shared = starts[1][place] == starts[0]
-        cuts_a, cuts_b = [*spaced[0][shared].tolist(), len(a)], [*spaced[1][place[shared]].tolist(), len(b)]
-        a, b = tuple(a), tuple(b)
-        apart = (-1,)  # between the ids of both tokenizers
-        found, known, i, j = [], self.known, 0, 0
-        for next_i, next_j in zip(cuts_a, cuts_b):
-            if next_i == 0:
-                continue
-            key = a[i:next_i] + apart + b[j:next_j]
-            groups = known.get(key)
-            if groups is None:
-                groups = self.align(a[i:next_i], b[j:next_j])
-                if next_i - i <= LONG and len(known) < REMEMBERED:
-                    known[key] = groups
-            found += groups
-            i, j = next_i, next_j
-        return found
-
-    def links(self, found: list[list[int]]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        shared = np.intersect1d(*begins, assume_unique=True, return_indices=True)[1:]
+        starts = [at[x] for at, x in zip(marked, shared)]
+        windows, new = self._numbered(self.known, ids, starts)
+        if len(new):
+            self._align(ids, starts, new)
+        at, sizes = self.groups.places(windows)
+        per_window = np.concatenate([[0], np.cumsum(sizes)])
+        upto = per_window[np.searchsorted(starts[0], np.cumsum(list(map(len, firsts))))]
+        return self.groups.values[at], np.diff(upto, prepend=0)
+
+    def links(self, groups: np.ndarray, per_text: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """The distinct pairs of each text, given its groups, and how often each occurs."""
-        groups = np.fromiter(chain.from_iterable(found), np.int64)
-        starts, pairs, times = (np.array(x, np.int64) for x in (self.starts, self.pairs, self.times))
-        sizes = (starts[1:] - starts[:-1])[groups]
-        at = np.arange(sizes.sum()) + np.repeat(starts[groups] - np.cumsum(sizes) + sizes, sizes)
-        text = np.repeat(np.repeat(np.arange(len(found)), list(map(len, found))), sizes)
-        order = np.lexsort((pairs[at], text))
-        text, pair, often = text[order], pairs[at][order], times[at][order]
-        new = np.flatnonzero(np.concatenate([[True], (text[1:] != text[:-1]) | (pair[1:] != pair[:-1])])) if len(text) else text
-        total = np.add.reduceat(often, new) if len(text) else often
-        cut = np.searchsorted(text[new], np.arange(1, len(found)))
-        return np.split(pair[new], cut), np.split(total, cut)
+        at, sizes = self.pairs.places(groups)
+        text = np.repeat(np.repeat(np.arange(len(per_text)), per_text), sizes)
+        key = text << 40 | self.pairs.values[at]
+        order = np.argsort(key)
+        key, often = key[order], self.times.values[at][order]
+        new = np.flatnonzero(np.diff(key, prepend=-1))
+        total = np.add.reduceat(often, new) if len(new) else often
+        cut = np.searchsorted(key[new], np.arange(1, len(per_text)) << 40)
+        return np.split(key[new] & (1 << 40) - 1, cut), np.split(total, cut)
 
 
 @lru_cache(maxsize=2)
@@ -195,22 +218,24 @@ def _loaded(first: str, second: str) -> tuple[ByteTokenizer, PieceTokenizer, Win
 def align_texts(texts: list[str | None], first: str, second: str) -> pd.DataFrame:
     """Tokens, groups and links of each text; ``pairs`` lists its distinct links, ``times`` how often each occurs."""
     a, b, windows = _loaded(first, second)
-    if len(windows.told) > REMEMBERED:
+    if len(windows.told) > REMEMBERED or len(windows.known) > REMEMBERED:
         windows.clear()
     texts = [text or "" for text in texts]
-    of_a, of_b, told = a.bytes.__getitem__, b.bytes.__getitem__, windows.told.__getitem__
-    found, rows = [], []
+    of_a, of_b = a.bytes.__getitem__, b.bytes.__getitem__
+    tokens = []
     for text, x, y in zip(texts, a.encode(texts), b.encode(texts)):
         whole = b" " + text.encode("utf-8", "surrogatepass")
-        if not text or b"".join(map(of_a, x)) != whole or b"".join(map(of_b, y)) != whole:
-            found.append([])
-            rows.append((0, 0, 0, ""))
-            continue
-        own = windows.of(x, y)
-        found.append(own)
-        rows.append((len(x), len(y), len(own), hashlib.sha256(";".join(map(told, own)).encode()).hexdigest()))
-    result = pd.DataFrame(rows, columns=["n_a", "n_b", "n_groups", "groups_sha256"])
-    result["pairs"], result["times"] = windows.links(found)
+        same = text and b"".join(map(of_a, x)) == whole and b"".join(map(of_b, y)) == whole
+        tokens.append((x, y) if same else ([], []))
+    firsts, seconds = map(list, zip(*tokens))
+    groups, sizes = windows.of(firsts, seconds)
+    told = list(map(windows.told.__getitem__, groups.tolist()))
+    ends = np.cumsum(sizes).tolist()
+    digests = [hashlib.sha256(";".join(told[end - size:end]).encode()).hexdigest() if size else ""
+               for end, size in zip(ends, sizes.tolist())]
+    result = pd.DataFrame({"n_a": list(map(len, firsts)), "n_b": list(map(len, seconds)), "n_groups": sizes,
+                           "groups_sha256": digests})
+    result["pairs"], result["times"] = windows.links(groups, sizes)
     return result
 
 
