@@ -23,12 +23,15 @@ UNDETERMINED = "und"
 
 
 def _letters() -> np.ndarray:
-    """Per 16-bit code its lower-case letter, or a space for everything else."""
-    codes = np.full(1 << 16, 32, np.uint16)
-    for c in range(1 << 16):
+    """Per code point its lower-case letter in 16 bits, or a space for everything else.
+
+    Letters that need more bits share one private code per 256 code points. No letter lies beyond the table's end.
+    """
+    codes = np.full(0x34000, 32, np.uint16)
+    for c in range(len(codes)):
         if chr(c).isalpha():
             low = chr(c).lower()
-            codes[c] = ord(low) if len(low) == 1 else c
+            codes[c] = 0xE000 + (c >> 8) if c > 0xFFFF else ord(low) if len(low) == 1 else c
     return codes
 
 
@@ -44,7 +47,7 @@ def keys_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     joined = "\x00".join(["", *(t.replace("\x00", " ") for t in texts), ""])
     codes = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
     ends = np.flatnonzero(codes == 0)
-    letters = LETTERS[codes & 0xFFFF]
+    letters = LETTERS[np.minimum(codes, len(LETTERS) - 1)]
     space = letters == 32
     keep = ~space
     keep[1:] |= ~space[:-1]
@@ -118,7 +121,7 @@ class LanguageModels:
         self.highest = np.full(len(self.langs), np.inf)
 
     def _all(self, keys: np.ndarray) -> np.ndarray:
-        return np.stack([m.log_prob(keys) for m in self.models], axis=1)
+        return np.array([m.log_prob(keys) for m in self.models]).reshape(len(self.models), len(keys)).T
 
     def entropies(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Cross-entropy per character of each text under each language, and lengths."""
@@ -156,6 +159,8 @@ class LanguageModels:
         return e / e.sum(axis=1, keepdims=True)
 
     def predict(self, texts: list[str]) -> pd.DataFrame:
+        if not self.langs:
+            return pd.DataFrame({"lang_pred": [UNDETERMINED] * len(texts), "score": 0.0, "entropy": 0.0, "usual": False})
         entropy, sizes = self.entropies(texts)
         best = entropy.argmin(axis=1)
         rows = np.arange(len(texts))
@@ -172,14 +177,13 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_co
     """Fit models on about ``sample_texts`` labelled texts of each language, chosen by a hash.
 
     Rows without text or language are left out. Counting runs on the executors; the driver
-    gets one row per distinct key of the sample. Raises ``ValueError`` without any label.
+    gets one row per distinct key of the sample. Without any label there are no
+    languages, and every text is undetermined.
     """
     rows = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
             .where("text IS NOT NULL AND lang IS NOT NULL"))
     # every fifth chosen text is kept from the models and calibrates them
     totals = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
-    if not totals:
-        raise ValueError("no labelled text to learn from")
     point = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / float(1 << 30)
     chosen = F.lit(False)
     for lang, n in totals.items():
@@ -197,8 +201,6 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_co
     if counts.empty:
         counts = (sample.select("lang", "text").mapInPandas(count, "lang string, key bigint, n bigint")
                   .groupBy("lang", "key").agg(F.sum("n").alias("n")).toPandas())
-    if counts.empty:
-        raise ValueError("no labelled text to learn from")
     models = LanguageModels(counts)
     held = sample.where((F.col("fold") == 0) & F.col("lang").isin(models.langs)).select("lang", "text").toPandas()
     if len(held):
