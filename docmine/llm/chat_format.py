@@ -122,7 +122,7 @@ def format_chats(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "t
     A conversation of up to ``PIECE`` turn numbers is one piece; the texts of further pieces,
     joined in order, continue it. Exact repeats of a turn count once if it has a number and a conversation
     id; without either, each counts. Turns with the same number go by role and text, turns without a number come first. Unknown and null roles take whichever role fits
-    best, null texts are empty, and rows without a conversation id form one conversation.
+    best and null texts are empty. Rows without a conversation id are cut into pieces too, each a conversation of its own.
     """
     rows = turns.select(F.col(conv_col).alias("conv_id"), F.col(turn_col).cast("bigint").alias("turn"),
                         F.col(role_col).alias("role"), F.col(text_col).alias("text"))
@@ -153,7 +153,8 @@ def format_chats(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "t
             yield pd.DataFrame([render([(t["role"], t["text"]) for t in own], *rest) for own, *rest in zip(*batch)],
                                columns=["rendered", "cost", "n_merged", "n_relabelled", "n_inserted"])
 
-    states = (pieces.select("key", "chunk", costs(F.col("turns.role")).alias("costs")).groupBy("key")
+    states = (pieces.select("key", "chunk", costs(F.col("turns.role")).alias("costs"))
+              .groupBy("key", F.when(F.col("key") == "", F.col("chunk")).alias("alone"))
               .agg(F.array_sort(F.collect_list(F.struct("chunk", "costs"))).alias("all"))
               .select("key", F.posexplode(cuts("all")).alias("piece", "cut"), F.size("all").alias("n"))
               .select("key", "piece", "cut.*", (F.col("piece") == F.col("n") - 1).alias("last")))
