@@ -9,7 +9,8 @@ five words, counting repeats.
 A window can only reach the similarity if enough of its shingles occur in items of its
 length, so only such windows are fingerprinted. A window that would run past the end of the text
 is moved back to end there, and a text shorter than the item is a window as a whole. Words are compared
-in lower case without punctuation. Items of fewer than five words can't be told from common phrases and are left out.
+in lower case without punctuation. Items of fewer than five words have no
+shingle and are found where their words stand in a row.
 
 Everything is a Spark expression. Equal texts and equal windows are handled once.
 """
@@ -66,6 +67,17 @@ def _lookups(fingerprint: Column) -> Column:
     return F.explode(F.concat(*[keys(b) for b in range(BLOCKS)]))
 
 
+def _whole_phrases(hashed: DataFrame, items: DataFrame, lengths: list[int]) -> DataFrame:
+    """Where the words of short items stand in a row: ``text_key, item_id, similarity, first_word, n_found``."""
+    phrase = lambda at, n: F.xxhash64(F.slice("h", at, n), F.lit(n))
+    starts = F.sequence(F.lit(1), F.size("h"))
+    places = [F.transform(starts, lambda at: F.struct(at.alias("at"), phrase(at, n).alias("phrase"))) for n in lengths]
+    return (hashed.where(F.size("h") > 0).select("text_key", F.inline(F.concat(*places)))
+            .join(items.select("item_id", F.xxhash64("h", "n").alias("phrase")), "phrase")
+            .groupBy("text_key", "item_id")
+            .agg(F.lit(1.0).alias("similarity"), (F.min("at") - 1).alias("first_word"), F.count(F.lit(1)).alias("n_found")))
+
+
 def text_key(text: Column) -> Column:
     return F.md5(F.coalesce(text, F.lit("")))
 
@@ -74,15 +86,17 @@ def leaked_texts(docs: DataFrame, items: DataFrame, text_col: str = "text", item
                  item_text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:
     """``text_key, item_id, similarity, first_word, n_found`` per distinct text and item in it."""
     ensure_checkpoint_dir(docs.sparkSession)
-    own = (items.select(F.col(item_id_col).alias("item_id"), _word_hashes(F.col(item_text_col)).alias("h"))
-           .where(F.size("h") >= WORDS).withColumn("n", F.size("h")))
+    every = (items.select(F.col(item_id_col).alias("item_id"), _word_hashes(F.col(item_text_col)).alias("h"))
+             .withColumn("n", F.size("h")).where("n > 0"))
+    own = every.where(F.col("n") >= WORDS)
     known = (own.select("n", "h", F.explode(F.sequence(F.lit(1), F.col("n") - WORDS + 1)).alias("at"))
              .select("n", _shingle_at(F.col("h"), F.col("at")).alias("shingle")).distinct().checkpoint())
     if known.count() <= BROADCAST_ROWS:
         known = F.broadcast(known)
 
     texts = docs.select(text_key(F.col(text_col)).alias("text_key"), F.col(text_col).alias("text")).where("text != ''")
-    places = (texts.select("text_key", _word_hashes(F.col("text")).alias("h")).where(F.size("h") >= WORDS)
+    hashed = texts.select("text_key", _word_hashes(F.col("text")).alias("h"))
+    places = (hashed.where(F.size("h") >= WORDS)
               .select("text_key", "h", F.explode(F.sequence(F.lit(1), F.size("h") - WORDS + 1)).alias("at"))
               .select("text_key", "at", F.size("h").alias("size"), _shingle_at(F.col("h"), F.col("at")).alias("shingle")))
     # a window and an item share at least this many shingles if they are similar enough
@@ -97,29 +111,37 @@ def leaked_texts(docs: DataFrame, items: DataFrame, text_col: str = "text", item
               .groupBy("text_key").agg(F.collect_list(F.struct("n", "start")).alias("windows")))
     windows = (texts.join(starts, "text_key").select("text_key", _word_hashes(F.col("text")).alias("h"), "windows")
                .select("text_key", "h", F.explode("windows").alias("w"))
-               .select("text_key", F.col("w.start").alias("start"), F.slice("h", F.col("w.start"), F.col("w.n")).alias("h"))
+               .select("text_key", F.col("w.start").alias("start"), F.col("w.n").alias("n"),
+                       F.slice("h", F.col("w.start"), F.col("w.n")).alias("h"))
                .distinct().checkpoint())
 
     marked = lambda df: df.withColumn("print", simhash(F.col("h"))).withColumn("shingles", _shingles(F.col("h")))
-    left = marked(windows.select("h").distinct()).checkpoint()
-    right = marked(own).select("item_id", F.col("print").alias("item_print"), F.col("shingles").alias("item_shingles")).checkpoint()
-    keyed = lambda df, name: df.select(name).distinct().select(name, _lookups(F.col(name)).alias("key"))
+    left = marked(windows.select("n", "h").distinct()).checkpoint()
+    right = marked(own).select("n", "item_id", F.col("print").alias("item_print"), F.col("shingles").alias("item_shingles")).checkpoint()
+    # a window was cut for items of one length and meets only those
+    keyed = lambda df, name: df.select("n", name).distinct().select("n", name, _lookups(F.col(name)).alias("key"))
     near = F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS
-    prints = keyed(left, "print").join(keyed(right, "item_print"), "key").where(near).select("print", "item_print").distinct()
+    prints = (keyed(left, "print").join(keyed(right, "item_print"), ["n", "key"]).where(near)
+              .select("n", "print", "item_print").distinct())
     shared = F.size(F.array_intersect("shingles", "item_shingles"))
     same = shared / (F.size("shingles") + F.size("item_shingles") - shared)
-    pairs = (left.join(prints, "print").join(right, "item_print").withColumn("similarity", same)
-             .where(F.col("similarity") >= similarity).select("h", "item_id", "similarity"))
-    return (windows.join(pairs, "h").groupBy("text_key", "item_id")
-            .agg(F.max("similarity").alias("similarity"), (F.min("start") - 1).alias("first_word"),
-                 F.count(F.lit(1)).alias("n_found")))
+    pairs = (left.join(prints, ["n", "print"]).join(right, ["n", "item_print"]).withColumn("similarity", same)
+             .where(F.col("similarity") >= similarity).select("n", "h", "item_id", "similarity"))
+    found = (windows.join(pairs, ["n", "h"]).groupBy("text_key", "item_id")
+             .agg(F.max("similarity").alias("similarity"), (F.min("start") - 1).alias("first_word"),
+                  F.count(F.lit(1)).alias("n_found")))
+    short = every.where(F.col("n") < WORDS)
+    lengths = [row["n"] for row in short.select("n").distinct().collect()]  # one to four words
+    if lengths:
+        found = found.unionByName(_whole_phrases(hashed.dropDuplicates(["text_key"]), short, lengths))
+    return found
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """One row per document and item found in it: ``doc_id, item_id, similarity, first_word, n_found``.
 
-    Documents without an item have no row. Null and empty texts match nothing; items that are null, too
-    short or repeated under other ids are handled by themselves. Repeated documents each have
+    Documents without an item have no row. Null and empty texts match nothing, nor do items without a word;
+    items repeated under other ids are handled by themselves. Repeated documents each have
     their rows. Other columns are ignored.
     """
     keys = docs.select(F.col(id_col).alias("doc_id"), text_key(F.col(text_col)).alias("text_key"))
