@@ -3,9 +3,10 @@
 - Page layout: every dump page gets a rule label (invoice, service invoice, CV, junk,
   blank) from layout markers; a multinomial naive Bayes model over hashed word and
   character features then learns to tell the layouts apart from text alone, so pages
-  whose labels or markers were lost to OCR noise still get a layout. Training is one
-  aggregation pass; the split into training and held-out pages is a hash of the page
-  key, so it is the same on every run and needs no shuffle.
+  whose labels or markers were lost to OCR noise still get a layout. Features are counted
+  once and written down for training and scoring. Training is one aggregation pass; the
+  split into training and held-out pages is a hash of the page key, so it is the same on
+  every run and needs no shuffle.
 - CV skill clusters: k-means over each CV's whole-word skill vector.
 """
 
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from docmine.operators.cv import SKILLS
 from docmine.operators.rules import ITEM_PATTERN
+from docmine.session import fresh_path
 
 LAYOUTS = ["invoice", "service_invoice", "cv", "junk", "blank"]
 
@@ -56,8 +58,8 @@ def shape_tokens(text: Column) -> Column:
         F.concat(F.lit("dig"), F.coalesce(share(digits), F.lit("none"))))
 
 
-def page_layout_model(num_features: int = 1 << 16):
-    """Pipeline: words, character trigrams and shape tokens -> hashed counts -> naive Bayes."""
+def page_features(num_features: int = 1 << 16) -> Pipeline:
+    """Words, character trigrams and shape tokens -> hashed counts."""
     words = RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[\s|:;,]+", toLowercase=True)
     chars = RegexTokenizer(inputCol="text", outputCol="chars", pattern="", toLowercase=True, minTokenLength=1)
     trigrams = NGram(n=3, inputCol="chars", outputCol="trigrams")
@@ -65,10 +67,15 @@ def page_layout_model(num_features: int = 1 << 16):
     tf_chars = HashingTF(numFeatures=num_features, inputCol="trigrams", outputCol="tf_chars")
     tf_shape = HashingTF(numFeatures=1 << 10, inputCol="shape", outputCol="tf_shape")
     features = VectorAssembler(inputCols=["tf_words", "tf_chars", "tf_shape"], outputCol="features")
+    return Pipeline(stages=[words, chars, trigrams, tf_words, tf_chars, tf_shape, features])
+
+
+def page_layout_model() -> Pipeline:
+    """Naive Bayes over the counts of ``page_features``."""
     labels = StringIndexerModel.from_labels(LAYOUTS, inputCol="rule_layout", outputCol="label",
                                             handleInvalid="keep")
     nb = NaiveBayes(modelType="multinomial", smoothing=1.0, featuresCol="features", labelCol="label")
-    return Pipeline(stages=[words, chars, trigrams, tf_words, tf_chars, tf_shape, features, labels, nb])
+    return Pipeline(stages=[labels, nb])
 
 
 def classify_pages(pages: DataFrame, key_cols: list[str]) -> DataFrame:
@@ -77,8 +84,12 @@ def classify_pages(pages: DataFrame, key_cols: list[str]) -> DataFrame:
                             shape_tokens(F.col("text")).alias("shape"),
                             rule_layout(F.col("text")).alias("rule_layout"),
                             held_out(key_cols).alias("held_out"))
-    model = page_layout_model().fit(labelled.where(~F.col("held_out")))
-    scored = model.transform(labelled)
+    path = fresh_path(pages.sparkSession, "page_features")
+    (page_features().fit(labelled).transform(labelled)
+     .select(*key_cols, "rule_layout", "held_out", "features").write.parquet(path))
+    counted = pages.sparkSession.read.parquet(path)
+    model = page_layout_model().fit(counted.where(~F.col("held_out")))
+    scored = model.transform(counted)
     names = F.array(*[F.lit(x) for x in LAYOUTS])
     return scored.select(*key_cols, "rule_layout",
                          F.element_at(names, F.col("prediction").cast("int") + 1).alias("predicted_layout"),

@@ -22,6 +22,16 @@ def test_rule_layouts_on_invented_pages(spark):
     assert all(w == g for w, g in got), got
 
 
+def test_pages_are_scored_by_the_features_counted_for_training(spark):
+    # invented page texts for the test
+    texts = ["| Réf. | Désignation | Qté |", "Honoraires\nSoit HT: 1 000,000", None, "^I;l }I'== ]='_. *-",
+             "Amel TEST\nEmail : a@b.example\nCompétences : Python"]
+    pages = spark.createDataFrame([(k, texts[k % 5]) for k in range(50)], "page int, text string")
+    found = learning.classify_pages(pages, ["page"])
+    assert "text#" not in found._jdf.queryExecution().executedPlan().toString()
+    assert all(r.rule_layout == r.predicted_layout for r in found.collect()) and found.count() == 50
+
+
 def test_skill_clusters_cover_every_cv_and_repeat(spark, data_root):
     folder = f"{data_root}/sf0.01"
     a = {r.Fichier: (r.cluster, tuple(r.skills)) for r in plans.cv_skill_clusters(spark, folder).collect()}
